@@ -25,6 +25,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from docsift.io import ship_package
+
 DEFAULT_SEPARATORS = ("\n\n", "\n", " ", "")
 DEFAULT_SIZE = 1000
 DEFAULT_OVERLAP = 200
@@ -122,5 +124,6 @@ def chunk_array(
     def _chunks(texts: pd.Series) -> pd.Series:
         return pd.Series([split_text(t, size, overlap, seps) for t in texts])
 
+    ship_package()
     col = F.col(text) if isinstance(text, str) else text
     return _chunks(col)

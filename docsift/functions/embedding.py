@@ -25,6 +25,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from docsift.io import ship_package
+
 _TOKEN = re.compile(r"[^\W_]+")
 
 
@@ -73,6 +75,7 @@ def embed_column(text: Column | str, embedder_factory: EmbedderFactory) -> Colum
             values = [None if (t is None or t is pd.NA) else t for t in texts]
             yield pd.Series(embedder(values), dtype=object)
 
+    ship_package()
     col = F.col(text) if isinstance(text, str) else text
     return _embed(col)
 

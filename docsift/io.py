@@ -1,14 +1,48 @@
-"""Table access and scratch locations."""
+"""Table access, scratch locations and shipping the package to Python workers."""
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make ``docsift`` importable by the session's Python workers.
+
+    The package is zipped once per SparkContext and added with ``addPyFile``,
+    which copies it to every executor; later calls do nothing.
+    """
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    stage = tempfile.mkdtemp(prefix="docsift-pkg-")
+    archive = os.path.join(stage, "docsift.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(root):
+            if "__pycache__" in folder:
+                continue
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("docsift", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` kept as ``<data_dir>/<name>.parquet``."""
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -16,10 +50,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext._jsc.sc().getCheckpointDir()
-        path = path.get() if path.isDefined() else None
+        found = spark.sparkContext._jsc.sc().getCheckpointDir()
+        path = found.get() if found.isDefined() else None
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+    if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -31,4 +67,5 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so a lost executor
     does not recompute (or re-call models for) everything upstream."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
