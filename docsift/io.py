@@ -47,13 +47,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir``, or a
+    folder under the SQL warehouse when that is not set."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         found = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = found.get() if found.isDefined() else None
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")
+        # The warehouse folder holds managed tables, so it is shared storage too.
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_docsift_checkpoints"
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
