@@ -1 +1 @@
-"""Structured Streaming forms of ingest, answering and index sync."""
+"""Structured Streaming jobs: manual ingest and question answering as data arrives."""
