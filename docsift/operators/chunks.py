@@ -119,3 +119,29 @@ def chunk_store_audit(chunks: DataFrame, size: int = DEFAULT_SIZE) -> DataFrame:
         missing.cast("bigint").alias("missing_chunk_no"),
         F.coalesce("repeated_chunk_no", F.lit(0)).cast("bigint").alias("repeated_chunk_no"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the chunk-table reports;
+# the tests compare the DataFrame operators with it.
+CHUNK_CHANGE_FEED_SQL = """
+SELECT id, text, source, chunk_no, batch_id, 'insert' AS change_type FROM chunk_store WHERE batch_id > 0
+"""
+
+DUPLICATE_CHUNKS_SQL = """
+SELECT text, count(*) AS copies, min(id) AS first_id, count(DISTINCT source) AS sources
+FROM chunk_store GROUP BY text HAVING count(*) >= 2
+"""
+
+CHUNK_STORE_AUDIT_SQL = r"""
+WITH n AS (SELECT source, chunk_no, count(*) AS c FROM chunk_store WHERE chunk_no IS NOT NULL GROUP BY ALL),
+nums AS (SELECT source, max(chunk_no) AS max_no, count(*) AS distinct_no, count(*) FILTER (WHERE c > 1) AS rep
+         FROM n GROUP BY source),
+s AS (SELECT source, count(*) AS chunks, CAST(max(length(text)) AS INTEGER) AS max_chars,
+             count(*) FILTER (WHERE length(text) > 1000) AS over_size,
+             count(*) FILTER (WHERE regexp_full_match(text, '[\t\n\x0b\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*')) AS blank
+      FROM chunk_store GROUP BY source)
+SELECT s.source, chunks, max_chars, over_size, blank,
+       CASE WHEN max_no IS NULL THEN 0 ELSE greatest(max_no + 1 - distinct_no, 0) END AS missing_chunk_no,
+       coalesce(rep, 0) AS repeated_chunk_no
+FROM s LEFT JOIN nums ON s.source IS NOT DISTINCT FROM nums.source
+"""

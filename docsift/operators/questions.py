@@ -82,3 +82,25 @@ def frequent_questions(questions: DataFrame, k: int = 100) -> DataFrame:
     top = per_form.orderBy(F.col("asks").desc(), F.col("norm_query").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("asks").desc(), F.col("norm_query").asc()))
     return top.select(rank.cast("int").alias("rank"), "norm_query", "asks", "sessions", "first_asked", "last_asked")
+
+
+# Reference SQL (DuckDB dialect, tables as views) stating what the question
+# operators return; the tests compare the DataFrame operators with it.
+_BLANK_SQL = (r"(query IS NULL OR regexp_full_match(query, '[\t\n\x0b\f\r\x1c-\x1f \x{85}\x{a0}\x{1680}"
+              r"\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*'))")
+
+QUESTION_GUARD_SQL = f"""
+SELECT query_id, query, CASE WHEN {_BLANK_SQL} THEN 'empty_question' END AS error
+FROM (SELECT DISTINCT query_id, query FROM questions)
+"""
+
+FREQUENT_QUESTIONS_SQL = f"""
+WITH q AS (SELECT DISTINCT query_id, session_id, asked_at, query FROM questions WHERE NOT {_BLANK_SQL}),
+f AS (
+  SELECT lower(trim(regexp_replace(query, '[\\t\\n\\x0b\\f\\r\\x1c-\\x1f \\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}]+', ' ', 'g'))) AS norm_query,
+         query_id, session_id, asked_at FROM q),
+g AS (SELECT norm_query, count(DISTINCT query_id) AS asks, count(DISTINCT session_id) AS sessions,
+             min(asked_at) AS first_asked, max(asked_at) AS last_asked FROM f GROUP BY norm_query)
+SELECT CAST(row_number() OVER (ORDER BY asks DESC, norm_query COLLATE "binary") AS INTEGER) AS rank, *
+FROM g QUALIFY rank <= 100
+"""

@@ -148,3 +148,32 @@ def upsert_question_vectors(cache: DataFrame, fresh: DataFrame, path: str) -> Da
     )
     merged.write.mode("overwrite").parquet(path)
     return cache.sparkSession.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the index audits; the
+# tests compare the DataFrame operators with it.
+_DEFECT_SQL = """CASE WHEN embedding IS NULL THEN 'null_vector'
+     WHEN model IS NULL OR model <> 'embed-v2' THEN 'wrong_model'
+     WHEN len(embedding) <> 384 THEN 'wrong_dimension'
+     WHEN list_bool_and(list_transform(embedding, lambda x: x = 0)) THEN 'zero_vector' END"""
+
+VECTOR_QUALITY_AUDIT_SQL = f"""
+SELECT v.id, v.indexed_at,
+       CASE WHEN v.id NOT IN (SELECT id FROM chunk_store) THEN 'orphan'
+            WHEN v.indexed_at < max(v.indexed_at) OVER (PARTITION BY v.id) THEN 'superseded'
+            ELSE coalesce({_DEFECT_SQL}, 'ok') END AS status
+FROM chunk_vectors v
+"""
+
+INDEX_COVERAGE_GAP_SQL = f"""
+WITH latest AS (
+  SELECT id, indexed_at, embedding, model,
+         count(DISTINCT hash(embedding::VARCHAR, model)) OVER (PARTITION BY id, indexed_at) AS variants,
+         rank() OVER (PARTITION BY id ORDER BY indexed_at DESC) AS r
+  FROM chunk_vectors),
+one AS (SELECT DISTINCT ON (id) * FROM latest WHERE r = 1)
+SELECT c.id,
+       CASE WHEN one.id IS NULL THEN 'missing' WHEN variants > 1 THEN 'tie' ELSE {_DEFECT_SQL} END AS reason
+FROM (SELECT DISTINCT id FROM chunk_store) c LEFT JOIN one ON c.id = one.id
+WHERE reason IS NOT NULL
+"""

@@ -203,3 +203,37 @@ def stale_manual_chunks(chunks: DataFrame, files: DataFrame) -> DataFrame:
         .otherwise("current")
     )
     return joined.select("source", "chunks", "last_ingested", "last_modified", status.alias("status"))
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the listing and ledger
+# operators; the tests compare the DataFrame operators with it.
+LIST_MANUAL_FILES_SQL = """
+SELECT path, modificationTime, regexp_extract(path, '[^/]*$') AS file_name, length FROM manual_files
+"""
+
+NEW_MANUAL_FILES_SQL = """
+SELECT regexp_extract(path, '[^/]*$') AS file_name, count(*) AS versions, min(modificationTime) AS first_seen
+FROM manual_files
+WHERE regexp_extract(path, '[^/]*$') NOT IN (SELECT file_name FROM file_ledger WHERE file_name IS NOT NULL)
+GROUP BY 1
+"""
+
+LEDGER_RECONCILE_SQL = """
+WITH f AS (SELECT regexp_extract(path, '[^/]*$') AS file_name, count(*) AS file_rows FROM manual_files GROUP BY 1),
+l AS (SELECT file_name, count(*) AS ledger_rows FROM file_ledger WHERE file_name IS NOT NULL GROUP BY 1)
+SELECT coalesce(f.file_name, l.file_name) AS file_name,
+       CASE WHEN f.file_rows IS NOT NULL AND l.ledger_rows IS NOT NULL THEN 'ingested'
+            WHEN f.file_rows IS NOT NULL THEN 'pending' ELSE 'missing' END AS status,
+       coalesce(l.ledger_rows, 0) AS ledger_rows, coalesce(f.file_rows, 0) AS file_rows
+FROM f FULL OUTER JOIN l ON f.file_name = l.file_name
+"""
+
+STALE_MANUAL_CHUNKS_SQL = """
+WITH c AS (SELECT source, count(*) AS chunks, max(ingested_at) AS last_ingested FROM chunk_store
+           WHERE source IS NOT NULL AND NOT contains(source, '/') GROUP BY source),
+f AS (SELECT regexp_extract(path, '[^/]*$') AS source, max(modificationTime) AS last_modified FROM manual_files GROUP BY 1)
+SELECT c.source, chunks, last_ingested, last_modified,
+       CASE WHEN last_modified IS NULL THEN 'gone' WHEN last_modified > last_ingested THEN 'overwritten'
+            ELSE 'current' END AS status
+FROM c LEFT JOIN f ON c.source = f.source
+"""

@@ -133,3 +133,11 @@ def chunk_scrape_records(lines: DataFrame) -> DataFrame:
     """Chunks of every well-formed record's body: ``uri, record_no, url, chunk_no, text``."""
     good = scrape_records(lines).where(F.col("error").isNull())
     return explode_chunks(good, ["uri", "record_no", "url"], "body")
+
+
+# Reference SQL (DuckDB dialect, tables as views) for the flat file text; the
+# tests compare :func:`scrape_file_text` with it.
+SCRAPE_FILE_TEXT_SQL = """
+SELECT uri, string_agg(coalesce(value, ''), ' ' ORDER BY line_no) AS text, count(*) AS line_count
+FROM (SELECT DISTINCT ON (uri, line_no) uri, line_no, value FROM scrape_lines) GROUP BY uri
+"""
