@@ -140,3 +140,11 @@ def rebuild_chunk_table(spark: SparkSession, folder: str) -> DataFrame:
     seed.bootstrap(read_table(spark, folder, "chunk_store"), read_table(spark, folder, "file_ledger"))
     switch_store(spark, parent, "gen-0")
     return rebuild_into(spark, parent, read_table(spark, folder, "manual_files"), read_table(spark, folder, "scrape_lines"))
+
+
+def ingest_text_files_into(store: ChunkStore, flat: DataFrame) -> DataFrame:
+    """Append the chunks of whole text files (``uri, text`` as
+    :func:`docsift.sources.scrape.read_text_files` gives them) as one batch."""
+    chunks = cut_lineage(explode_chunks(flat.select(F.col("uri").alias("source"), "text"), ["source"], "text"))
+    batch = store.open_batch()
+    return commit_chunks(store, batch, chunks, "text-files").select(*CHUNK_COLS)
