@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsift.io import ship_package
+from docsift.io import cut_lineage, ship_package
 
 ROUND = 9
 SLACK = 1e-7
@@ -112,6 +112,11 @@ def block_top_k(
     q = queries.select(F.col(query_id).alias("_qid"), F.col(query_vec).alias("_vec"), *[F.col(x).alias(x) for x in keys])
     c = candidates.select(*[F.col(x).alias(x) for x in cand_ids], F.col(cand_vec).alias("_vec"),
                           *[F.col(x).alias(x) for x in keys])
+    # Both sides are read three times below (counts, block assignment); write
+    # them once to the shared checkpoint folder so upstream work such as
+    # embedding runs once and a lost executor does not redo it.
+    q = cut_lineage(q)
+    c = cut_lineage(c)
 
     # One row per key: how many query and candidate blocks it needs.
     qn = q.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
