@@ -113,3 +113,14 @@ def benchmark_source_recall(spark: SparkSession, folder: str) -> DataFrame:
         .select("item_id").distinct().withColumn("found", F.lit(True))
     return per_item.join(found, "item_id", "left").select(
         "item_id", "sources", F.coalesce("found", F.lit(False)).alias("found"))
+
+
+def answer_with_hosted_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers from the hosted embedding and instruction models named by the
+    environment (see :mod:`docsift.operators.hosted`); without them every valid
+    question gets ``'missing_settings'`` and no call is made."""
+    from docsift.operators.hosted import HostedSettings, answer_with_hosted
+
+    plan = answer_with_hosted(read_table(spark, folder, "questions"), read_table(spark, folder, "chunk_store"),
+                              HostedSettings.from_environment())
+    return an.write_answers(plan, fresh_dir(spark, "answers"))

@@ -92,3 +92,26 @@ def test_error_capture_and_missing_settings(spark):
 def test_job_round_trip(spark):
     job = an.AnswerJob(k=3, settings=None, cells=16)
     assert an.AnswerJob.from_json(job.to_json()) == job
+
+
+def test_hosted_models_without_settings_make_no_call(spark):
+    from docsift.operators.hosted import HostedSettings, answer_with_hosted
+
+    questions, chunks = make_tables(spark)
+    rows = {r["query_id"]: (r["context"], r["answer"], r["error"])
+            for r in answer_with_hosted(questions, chunks, HostedSettings()).collect()}
+    assert rows[10] == (None, None, "missing_settings")
+    assert rows[11] == (None, None, "empty_question")
+
+
+def test_hosted_generator_decodes_predictions(monkeypatch):
+    from docsift.operators import hosted
+
+    # Made-up service replies, returned without any network call.
+    replies = iter([["an answer"], [{"a": 1}], [[0.1, 0.2], [0.3, 0.4]]])
+    monkeypatch.setattr(hosted, "_post", lambda url, payload, token_env, timeout_s: next(replies))
+    settings = hosted.HostedSettings("http://embed.invalid", "http://generate.invalid")
+    gen = hosted.HttpGenerator(settings)
+    assert gen("p", "c", 200) == "an answer"
+    assert gen("p", "c", 200) == '{"a":1}'
+    assert hosted.HttpEmbedder(settings)(["x", None, "y"]) == [[0.1, 0.2], None, [0.3, 0.4]]
