@@ -178,3 +178,7 @@ def scrape_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def chunk_scrape_records(spark: SparkSession, folder: str) -> DataFrame:
     return sc.chunk_scrape_records(_t(spark, folder, "scrape_lines"))
+
+
+def fault_code_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return mf.fault_code_coverage(_t(spark, folder, "questions"), _t(spark, folder, "manual_files"))

@@ -237,3 +237,27 @@ SELECT c.source, chunks, last_ingested, last_modified,
             ELSE 'current' END AS status
 FROM c LEFT JOIN f ON c.source = f.source
 """
+
+
+FAULT_CODE = r"\b([A-Z]{1,2}[0-9]{2,3})\b"
+FAULT_LINE = r"(?m)^([A-Z]{1,2}[0-9]{2,3})[ \t]"
+
+
+def fault_code_coverage(questions: DataFrame, files: DataFrame, extractor: Extractor = extract_pages) -> DataFrame:
+    """Per fault code asked about in valid questions: distinct askers and the
+    number of current manuals that explain it on a fault-code line, so codes
+    that no manual covers stand out.  Both sides are aggregated before the
+    join, so a code asked by one hot session is one row."""
+    from docsift.functions.text import guard_error
+    from docsift.operators.questions import distinct_questions
+
+    valid = distinct_questions(questions).where(guard_error(F.col("query")).isNull())
+    asked = valid.select("query_id", F.explode(F.array_distinct(F.regexp_extract_all("query", F.lit(FAULT_CODE), 1))).alias("code"))
+    per_code = asked.groupBy("code").agg(F.count(F.lit(1)).alias("asks"))
+    docs = pdf_documents(current_versions(files), extractor).where(F.col("error").isNull())
+    explained = docs.select(file_name("path").alias("file_name"),
+                            F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(FAULT_LINE), 1))).alias("code"))
+    per_manual = explained.groupBy("code").agg(F.countDistinct("file_name").alias("manuals"))
+    joined = per_code.join(per_manual, "code", "left")
+    return joined.select("code", "asks", F.coalesce("manuals", F.lit(0)).cast("bigint").alias("manuals"),
+                         (F.coalesce("manuals", F.lit(0)) > 0).alias("covered"))
