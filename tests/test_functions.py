@@ -88,3 +88,21 @@ def test_request_and_reply_json(spark):
         (None, "no_prediction"), (None, "invalid_json"), (None, "invalid_json"), (None, "ReadTimeout"),
         (None, "no_response"),
     ]
+
+
+@pytest.mark.parametrize("text,chunks", [
+    (None, []), ("", []), (" \n\n ", []),
+    ("\nhello", ["hello"]),
+    ("aaaa bbbbb", ["aaaa bbbbb"]),
+    ("aa bb cc dd ee ff", ["aa bb cc", "cc dd ee", "ee ff"]),
+    ("aaa bb cccccccc", ["aaa bb", "cccccccc"]),
+    ("aaaaaa\n\nbbbbbb", ["aaaaaa", "bbbbbb"]),
+    ("x\naa bb cc dd\ny", ["x", "aa bb cc", "cc dd", "y"]),
+    ("abcdefghijklmnop", ["abcdefghij", "ghijklmnop"]),
+])
+def test_worked_chunking_cases(text, chunks):
+    assert split_text(text, 10, 4) == chunks
+
+
+def test_lengths_are_code_points():
+    assert [len(c) for c in split_text("\U0001F600" * 12, 10, 4)] == [10, 6]
