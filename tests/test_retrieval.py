@@ -1,6 +1,7 @@
 """Blocked top-k search against a brute-force NumPy search, and retrieval rules."""
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 
 from conftest import duck
@@ -81,3 +82,27 @@ def test_fill_template_keeps_braces_literal(spark):
     df = spark.createDataFrame([("{question} 100%", "what {context}?")], "c string, q string")
     out = df.select(rt.fill_template(df.c, df.q, "A {context} B {question} C").alias("p")).first()["p"]
     assert out == "A {question} 100% B what {context}? C"
+
+
+def test_worked_retrieval_case_with_ties_and_bad_vectors(spark):
+    from docsift.operators.retrieval import nearest_chunks
+
+    q = spark.createDataFrame([(1, [1.0, 0.0], "m"), (2, [0.0, 0.0], "m"), (3, None, "m"), (4, [1.0, 0.0, 0.0], "m")],
+                              "query_id long, embedding array<float>, model string")
+    c = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.8, 0.6]), (6, [0.6, 0.8]), (3, [0.0, 1.0]), (4, [0.0, -1.0]),
+                               (5, [-1.0, 0.0]), (7, [0.0, 0.0]), (8, None)], "id long, embedding array<float>") \
+        .withColumn("model", F.lit("m"))
+    rows = nearest_chunks(q, c).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["rank"], r["id"]) for r in rows] == [(1, 1, 1), (1, 2, 2), (1, 3, 6), (1, 4, 3)]
+    assert [round(r["distance"], 6) for r in rows] == [0.0, 0.4, 0.8, 2.0]
+    empty = c.where(F.lit(False))
+    assert nearest_chunks(q, empty).count() == 0
+
+
+def test_embeddings_split_matches_worked_neighbours(spark, data_root):
+    emb = read_table(spark, f"{data_root}/sf0.01", "embeddings").withColumn("dim", F.size("embedding"))
+    qs = emb.where(F.col("vec_id") < 10)
+    cands = emb.where(F.col("vec_id") >= 10).withColumnRenamed("vec_id", "cid")
+    got = block_top_k(qs, cands, 4, query_id="vec_id", query_vec="embedding", cand_ids=["cid"], cand_vec="embedding",
+                      keys=["dim"]).where(F.col("vec_id") < 2).orderBy("vec_id", "rank").collect()
+    assert [r["cid"] for r in got] == [365, 334, 387, 423, 386, 27, 407, 195]
