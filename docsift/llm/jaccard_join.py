@@ -160,6 +160,16 @@ def near_duplicate_groups(
     return index.join(of_node, "node", "left").select("doc_key", "id", F.col("n").alias("n_shingles"), own.alias("component_id"))
 
 
+def keep_one_each(docs: DataFrame, *, size: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the smallest
+    ``doc_id``, whose copies are dropped too.  Documents without words all stay."""
+    groups = near_duplicate_groups(docs, size=size, percent=percent)
+    leads = F.col("n_shingles").eqNullSafe(0) | F.col("id").eqNullSafe(F.col("component_id"))
+    kept = groups.where(leads).select(F.col("doc_key").alias("_key")).distinct()
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce(F.col("text").cast("string"), F.lit(""))))
+    return keyed.join(kept, "_key", "left_semi").select(*docs.columns)
+
+
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and near-duplicate group of each document."""
     found = near_duplicate_groups(read_table(spark, folder, "documents"))

@@ -257,6 +257,19 @@ def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     return joined.mapInArrow(strip, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
+def cut_repeated(docs: DataFrame, *, length: int = LENGTH) -> DataFrame:
+    """``docs`` with repeated strings cut from ``text``.  A character that a cut splits goes
+    as a whole, ``n_chars`` follows the new text, and documents left without text go."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce(F.col("text").cast("string"), F.lit(""))))
+    found = remove_repeated_bytes(keyed, id_col="_key", length=length).where("n_removed > 0")
+    # Repeated rows lose the same bytes.
+    cut = found.select(F.col("id").alias("_key"), F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("_text")).dropDuplicates(["_key"])
+    joined = keyed.join(cut, "_key", "left").withColumn("text", F.coalesce("_text", "text"))
+    if "n_chars" in docs.columns:
+        joined = joined.withColumn("n_chars", F.when(F.col("_text").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    return joined.where("_text is null or _text != ''").select(*docs.columns)
+
+
 def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated 400-byte strings takes from each document and the
     SHA-256 of what is left."""
