@@ -1,18 +1,18 @@
 """Exact near-duplicate groups by the Jaccard similarity of word shingles.
 
-Single shingles make poor index keys: a passage that many documents quote puts
-all of them under one key.  Shingles are therefore dealt to classes by hash,
-and each class's combination of shingles is one key.  Two sets over the
-threshold differ in a bounded number of shingles, and there are more classes
-than that, so at least one class is the same in both.  Sets too thin to fill
-their classes also index the single shingles of their prefix.  Every candidate
-pair is verified on whole sets.
+Two sets over the threshold share a shingle among their first ones in hash
+order, the prefix.  A rare prefix shingle is an index key by itself.  A frequent
+one, such as part of a passage that many documents quote, would put all of them
+under one key; documents that have one are indexed by combinations instead:
+their shingles are dealt to more classes than two near sets can differ in, so at
+least one class holds the same combination in both.  Every candidate pair is
+verified on whole sets.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,10 @@ from docsift.llm.textscan import PrefixHash, mix, text_blocks, words
 
 SIMILARITY_PERCENT = 90
 SHINGLE_WORDS = 3
+# Documents under one prefix shingle up to which it counts as rare.
+RARE = 16
 _GROWTH = 1.5
+_SKETCH = 64
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -49,12 +52,21 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
         yield row, np.concatenate(sets), np.r_[0, np.cumsum([len(s) for s in sets])]
 
 
-def _keys(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Index keys of one sorted set."""
+def _prefix(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a sorted set, one of which any near set has in its own prefix."""
+    n = len(shingles)
+    least = -(-n * percent // 100)
+    # A set that only an equal one comes near to needs no key.
+    return shingles[: n - least + 1] if n * 100 // percent > n else shingles[:0]
+
+
+def _combinations(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
+    """Keys of one sorted set that combine all its shingles of a class.
+
+    A set too thin to fill its classes adds the single shingles of its prefix.
+    """
     n = len(shingles)
     least = -(-n * percent // 100)
-    if n * 100 // percent == n and least == n:
-        return []  # no other set is near enough
     level = int(math.log(n, _GROWTH))
     levels = [level]
     # A partner may be smaller; the pair meets on the smaller set's level.
@@ -76,40 +88,63 @@ def _keys(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
     return keys
 
 
+def _lists(parts: list[np.ndarray]) -> pa.ListArray:
+    flat = np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum([len(p) for p in parts])].astype(np.int32)), pa.array(flat))
+
+
 def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_key, id, n, node, keys``; documents with equal sets share a node."""
+    """``doc_key, id, n, node, sketch, prefix``; documents with equal sets share a node.
+    ``sketch`` counts the shingles by hash range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, shingles, cuts in shingle_sets(batch.column(2), size):
-                rows = len(cuts) - 1
+                rows, n = len(cuts) - 1, np.diff(cuts)
                 total = np.r_[np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5BD1E995)))]
-                node = mix(total[cuts[1:]] - total[cuts[:-1]] + np.diff(cuts).astype(np.uint64))
-                keys = [_keys(shingles[a:b], percent) if b > a else [] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)]
-                sizes = [sum(map(len, k)) for k in keys]
-                flat = np.concatenate([np.zeros(0, np.uint64), *(x for k in keys for x in k)]).view(np.int64)
-                lists = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(flat))
-                columns = [batch.column(0).slice(row, rows), batch.column(1).slice(row, rows), pa.array(np.diff(cuts)), pa.array(node.view(np.int64)), lists]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_key", "id", "n", "node", "keys"])
+                node = mix(total[cuts[1:]] - total[cuts[:-1]] + n.astype(np.uint64)).view(np.int64)
+                part = np.repeat(np.arange(rows), n) * _SKETCH + (shingles % np.uint64(_SKETCH)).astype(np.int64)
+                counts = pa.array(np.bincount(part, minlength=rows * _SKETCH).astype(np.int32))
+                sketch = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * _SKETCH), counts)
+                prefix = _lists([_prefix(shingles[a:b], percent) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)])
+                columns = [batch.column(0).slice(row, rows), batch.column(1).slice(row, rows), pa.array(n), pa.array(node), sketch, prefix]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_key", "id", "n", "node", "sketch", "prefix"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("doc_key", "id", "text").mapInArrow(run, f"doc_key long, id {kind}, n long, node long, keys array<long>")
+    return texts.select("doc_key", "id", "text").mapInArrow(
+        run, f"doc_key long, id {kind}, n long, node long, sketch array<int>, prefix array<long>"
+    )
 
 
-def _links(pairs: DataFrame, texts: DataFrame, index: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets reach the threshold."""
-    pairs = cut_lineage(pairs.distinct())
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    holders = index.groupBy("node").agg(F.min("doc_key").alias("doc_key")).join(nodes, "node")
+def _set_columns(texts: DataFrame, holders: DataFrame, size: int, make: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``node, values``: what ``make`` gives for the set of each node in ``holders``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, shingles, cuts in shingle_sets(batch.column(1), size):
-                lists = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(shingles.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(lists)), lists], ["node", "shingles"])
+                lists = _lists([make(shingles[a:b]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(lists)), lists], ["node", "values"])
+
+    return texts.join(holders.select("doc_key", "node"), "doc_key").select("node", "text").mapInArrow(run, "node long, values array<long>")
+
 
-    sets = texts.join(holders, "doc_key").select("node", "text").mapInArrow(run, "node long, shingles array<long>")
-    sets = cut_lineage(sets.dropDuplicates(["node"]))
+def _meet(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(keys, crowded)`` of the entries ``node, key``: the keys that different nodes share, each
+    with its first and last node ``a, b`` and entry count, and all nodes of those with more entries."""
+    keys = entries.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count(F.lit(1)).alias("entries"))
+    keys = cut_lineage(keys.where("a != b"))
+    return keys, cut_lineage(entries.join(keys.where("entries > 2"), "key").distinct())
+
+
+def _links(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose sets reach the threshold."""
+    side = nodes.select("node", "n", "sketch")
+    sized = pairs.distinct().join(side.toDF("a", "na", "sa"), "a").join(side.toDF("b", "nb", "sb"), "b")
+    # Sets differ at least as much as the counts of their hash ranges.
+    differ = F.aggregate(F.zip_with("sa", "sb", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+    pairs = cut_lineage(sized.where(differ * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent)).select("a", "b"))
+    wanted = nodes.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    sets = cut_lineage(_set_columns(texts, wanted, size, lambda shingles: shingles).dropDuplicates(["node"]))
     sides = pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
     common = F.size(F.array_intersect("left", "right"))
     either = F.size("left") + F.size("right") - common
@@ -134,15 +169,18 @@ def near_duplicate_groups(
     """
     texts = keyed_texts(docs, id_col, text_col)
     index = cut_lineage(_index(texts, size, percent))
-    entries = index.select("node", F.explode("keys").alias("key"))
-    keys = entries.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count(F.lit(1)).alias("n")).where("a != b")
-    keys = cut_lineage(keys)
+    nodes = index.groupBy("node").agg(F.min("doc_key").alias("doc_key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    singles, quoted = _meet(index.select("node", F.explode("prefix").alias("key")))
+    frequent = nodes.join(quoted.where(F.col("entries") > RARE).select("node").distinct(), "node")
+    combined = _set_columns(texts, frequent, size, lambda s: np.concatenate([s[:0], *_combinations(s, percent)]) if len(s) else s)
+    combinations, repeated = _meet(combined.select("node", F.explode("values").alias("key")).distinct())
+    keys = singles.where(F.col("entries") <= RARE).union(combinations)
     # Keys of more than two sets: compare all with the first and the last one, then
     # only what is still in different groups.
-    crowded = cut_lineage(entries.join(keys.where("n > 2"), "key").select("key", "node", "a", "b").distinct())
+    crowded = quoted.where(F.col("entries") <= RARE).union(repeated).select("key", "node", "a", "b")
     first = crowded.where("node > a").select("a", F.col("node").alias("b"))
     last = crowded.where("node < b").select(F.col("node").alias("a"), "b")
-    links = cut_lineage(_links(keys.select("a", "b").union(first).union(last), texts, index, size, percent))
+    links = cut_lineage(_links(keys.select("a", "b").union(first).union(last), texts, nodes, size, percent))
     groups = components(links)
     named = crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
@@ -150,7 +188,7 @@ def near_duplicate_groups(
     if not rest.isEmpty():
         other = rest.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
         pairs = rest.withColumnRenamed("node", "a").join(other, "key").where("a < b and component != other").select("a", "b")
-        more = _links(pairs, texts, index, size, percent)
+        more = _links(pairs, texts, nodes, size, percent)
         groups = components(links.union(more))
     ids = index.where("n > 0").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = ids.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from docsift.llm import jaccard_join
 from docsift.llm.jaccard_join import near_duplicate_groups
 
 
@@ -28,8 +29,9 @@ def brute(rows, size, percent):
     return sorted(((r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group, strict=True)), key=str)
 
 
-@pytest.mark.parametrize("seed,size,percent", [(0, 3, 90), (1, 3, 90), (2, 5, 80), (3, 1, 90)])
-def test_groups(spark, seed, size, percent):
+@pytest.mark.parametrize("seed,size,percent,rare", [(0, 3, 90, 16), (1, 3, 90, 2), (2, 5, 80, 2), (3, 1, 90, 2)])
+def test_groups(spark, monkeypatch, seed, size, percent, rare):
+    monkeypatch.setattr(jaccard_join, "RARE", rare)
     rng = random.Random(seed)
     vocabulary = [f"w{i}" for i in range(400)]
     quoted = [rng.choice(vocabulary) for _ in range(30)]
