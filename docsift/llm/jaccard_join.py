@@ -2,11 +2,13 @@
 
 Two sets over the threshold share a shingle among their first ones in hash
 order, the prefix.  A rare prefix shingle is an index key by itself.  A frequent
-one, such as part of a passage that many documents quote, would put all of them
-under one key; documents that have one are indexed by combinations instead:
-their shingles are dealt to more classes than two near sets can differ in, so at
-least one class holds the same combination in both.  Every candidate pair is
-verified on whole sets.
+one, such as part of a line that many documents quote, would put all of them
+under one key, so it is none.  To make up for that, prefixes are longer by some
+slack: two near sets that share no rare shingle there share more frequent ones
+than the slack.  Sets with so many are indexed by combinations as well: their
+shingles are dealt to more classes than two near sets can differ in, so at least
+one class holds the same combination in both.  Every candidate pair is verified
+on whole sets.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsift.io import cut_lineage, read_table
@@ -52,12 +54,17 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray,
         yield row, np.concatenate(sets), np.r_[0, np.cumsum([len(s) for s in sets])]
 
 
+def _slack(n):
+    """Additional prefix shingles of a set of ``n``, a number or a column."""
+    return 4 + (F.floor(n / 20) if isinstance(n, Column) else n // 20)
+
+
 def _prefix(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The first shingles of a sorted set, one of which any near set has in its own prefix."""
+    """The first shingles of a sorted set; any near set has more than the slack of them in its own prefix."""
     n = len(shingles)
     least = -(-n * percent // 100)
     # A set that only an equal one comes near to needs no key.
-    return shingles[: n - least + 1] if n * 100 // percent > n else shingles[:0]
+    return shingles[: n - least + 1 + _slack(n)] if n * 100 // percent > n else shingles[:0]
 
 
 def _combinations(shingles: np.ndarray, percent: int) -> list[np.ndarray]:
@@ -128,12 +135,13 @@ def _set_columns(texts: DataFrame, holders: DataFrame, size: int, make: Callable
     return texts.join(holders.select("doc_key", "node"), "doc_key").select("node", "text").mapInArrow(run, "node long, values array<long>")
 
 
-def _meet(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(keys, crowded)`` of the entries ``node, key``: the keys that different nodes share, each
-    with its first and last node ``a, b`` and entry count, and all nodes of those with more entries."""
+def _meet(entries: DataFrame) -> DataFrame:
+    """The entries ``node, key`` of keys that different nodes share, with each key's first and
+    last node ``a, b`` and its number of ``entries``."""
+    # Dealt out by key once, for the counts and for the rows they belong to.
+    entries = entries.repartition("key")
     keys = entries.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count(F.lit(1)).alias("entries"))
-    keys = cut_lineage(keys.where("a != b"))
-    return keys, cut_lineage(entries.join(keys.where("entries > 2"), "key").distinct())
+    return cut_lineage(entries.join(keys.where("a != b"), "key").select("key", "node", "a", "b", "entries"))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -170,17 +178,17 @@ def near_duplicate_groups(
     texts = keyed_texts(docs, id_col, text_col)
     index = cut_lineage(_index(texts, size, percent))
     nodes = index.groupBy("node").agg(F.min("doc_key").alias("doc_key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-    singles, quoted = _meet(index.select("node", F.explode("prefix").alias("key")))
-    frequent = nodes.join(quoted.where(F.col("entries") > RARE).select("node").distinct(), "node")
+    singles = _meet(index.select("node", F.explode("prefix").alias("key")))
+    common = singles.where(F.col("entries") > RARE).groupBy("node").agg(F.countDistinct("key").alias("common"))
+    frequent = nodes.join(common, "node").where(F.col("common") > _slack(F.floor(F.col("n") * percent / 100)))
     combined = _set_columns(texts, frequent, size, lambda s: np.concatenate([s[:0], *_combinations(s, percent)]) if len(s) else s)
-    combinations, repeated = _meet(combined.select("node", F.explode("values").alias("key")).distinct())
-    keys = singles.where(F.col("entries") <= RARE).union(combinations)
-    # Keys of more than two sets: compare all with the first and the last one, then
-    # only what is still in different groups.
-    crowded = quoted.where(F.col("entries") <= RARE).union(repeated).select("key", "node", "a", "b")
+    combinations = _meet(combined.select("node", F.explode("values").alias("key")))
+    # Compare all sets of a key with its first and last one, then only what is still in
+    # different groups.
+    crowded = singles.where(F.col("entries") <= RARE).union(combinations).select("key", "node", "a", "b").distinct()
     first = crowded.where("node > a").select("a", F.col("node").alias("b"))
     last = crowded.where("node < b").select(F.col("node").alias("a"), "b")
-    links = cut_lineage(_links(keys.select("a", "b").union(first).union(last), texts, nodes, size, percent))
+    links = cut_lineage(_links(first.union(last), texts, nodes, size, percent))
     groups = components(links)
     named = crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
