@@ -30,6 +30,8 @@ SIMILARITY_PERCENT = 90
 SHINGLE_WORDS = 3
 # Documents under one prefix shingle up to which it counts as rare.
 RARE = 16
+# Rows of two numbers up to which a table is sent to every task.
+BROADCAST_ROWS = 1_000_000
 _GROWTH = 1.5
 _SKETCH = 64
 
@@ -125,6 +127,9 @@ def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
 
 def _set_columns(texts: DataFrame, holders: DataFrame, size: int, make: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """``node, values``: what ``make`` gives for the set of each node in ``holders``."""
+    holders = cut_lineage(holders.select("doc_key", "node"))
+    if holders.count() <= BROADCAST_ROWS:
+        holders = F.broadcast(holders)  # spares moving all texts to find a few
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +137,7 @@ def _set_columns(texts: DataFrame, holders: DataFrame, size: int, make: Callable
                 lists = _lists([make(shingles[a:b]) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(lists)), lists], ["node", "values"])
 
-    return texts.join(holders.select("doc_key", "node"), "doc_key").select("node", "text").mapInArrow(run, "node long, values array<long>")
+    return texts.join(holders, "doc_key").select("node", "text").mapInArrow(run, "node long, values array<long>")
 
 
 def _meet(entries: DataFrame) -> DataFrame:
