@@ -77,7 +77,8 @@ def embed_column(text: Column | str, embedder_factory: EmbedderFactory) -> Colum
 
     ship_package()
     col = F.col(text) if isinstance(text, str) else text
-    return _embed(col)
+    # Not deterministic, so that a filter on the vector does not embed every text twice.
+    return _embed.asNondeterministic()(col)
 
 
 def hash_embedder(dim: int = 64) -> EmbedderFactory:

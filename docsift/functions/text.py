@@ -45,7 +45,10 @@ def decode_reply(body: Column, error_class: Column) -> tuple[Column, Column]:
     ``invalid_json``.  No usable first prediction: ``no_prediction``.  Otherwise
     the first prediction, as a string or, for other JSON values, compact JSON.
     """
-    parsed = F.try_parse_json(body)
+    # The parser stops after the first value, so the body must also be the only element of an array.
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    whole = alone.isNotNull() & F.try_variant_get(alone, "$[1]", "variant").isNull()
+    parsed = F.when(whole, F.try_parse_json(body))
     first = F.try_variant_get(parsed, "$.predictions[0]", "variant")
     is_array = F.coalesce(
         F.schema_of_variant(F.try_variant_get(parsed, "$.predictions", "variant")).startswith("ARRAY"),

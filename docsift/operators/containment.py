@@ -10,9 +10,7 @@ substring test.  ``n`` is 3, or fewer for passages with fewer interior words;
 a passage without interior words is checked against the documents sharing its
 longest word as a substring.
 
-The anchor table has one row per passage.  It is broadcast only when its
-count is under ``broadcast_rows``; larger passage tables are joined by a
-shuffle on the key.
+The anchor table has one row per passage; Spark chooses how to join it.
 """
 
 from __future__ import annotations
@@ -28,8 +26,13 @@ def _gram(words: Column, start: Column, n: int) -> Column:
     return F.xxhash64(F.array_join(F.slice(words, start, n), " "))
 
 
+def _parts(word: Column, length: int) -> Column:
+    starts = F.sequence(F.lit(1), F.greatest(F.length(word) - length + 1, F.lit(1)))
+    return F.transform(starts, lambda i: F.substring(word, i, F.lit(length)))
+
+
 def containing_documents(passages: DataFrame, documents: DataFrame, *, passage_id: str = "item_id",
-                         doc_id: str = "doc_id", text: str = "text", broadcast_rows: int = 200_000) -> DataFrame:
+                         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``passage_id, doc_id`` for every document whose text contains the passage's text."""
     words = F.split(F.col(text), SPLIT)
     p = passages.where(F.col(text).isNotNull() & (F.length(text) > 0)).select(
@@ -56,13 +59,14 @@ def containing_documents(passages: DataFrame, documents: DataFrame, *, passage_i
             dk = d.select(doc_id, F.explode(keys).alias("_key"))
             on = "_key"
         else:
-            # No interior word: match on any document word containing the longest word.
-            dk = d.select(doc_id, F.explode(F.array_distinct("_dw")).alias("_word"))
+            # No interior word: the longest word may lie inside a document word, so all parts
+            # of document words that are as long as one of these words are keys.
             a = a.withColumn("_key", F.col("_longest"))
-            dk = dk.withColumnRenamed("_word", "_key")
+            lengths = sorted(r[0] for r in a.select(F.length("_longest")).distinct().collect())
+            word = F.explode(F.array_distinct("_dw")).alias("_word")
+            parts_of = [_parts(F.col("_word"), length) for length in lengths]
+            dk = d.select(doc_id, word).select(doc_id, F.explode(F.flatten(F.array(*parts_of))).alias("_key"))
             on = "_key"
-        if a.count() <= broadcast_rows:
-            a = F.broadcast(a)
         cand = dk.join(a.select(passage_id, "_key"), on).select(passage_id, doc_id).distinct()
         parts.append(cand)
     if not parts:

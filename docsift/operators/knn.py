@@ -33,6 +33,7 @@ from docsift.io import cut_lineage, ship_package
 
 ROUND = 9
 SLACK = 1e-7
+ROUNDING = 1e-12
 
 
 def _stack(vectors) -> np.ndarray:
@@ -50,7 +51,9 @@ def _kernel(k: int, id_cols: list[str], exclude_self: bool):
         C = _stack(cdf["_vec"].tolist())
         qids = qdf["_qid"].to_numpy()
         cids = [cdf[c].to_numpy() for c in id_cols]
-        approx = (Q * Q).sum(1)[:, None] + (C * C).sum(1)[None, :] - 2.0 * (Q @ C.T)
+        norms_q, norms_c = (Q * Q).sum(1), (C * C).sum(1)
+        approx = norms_q[:, None] + norms_c[None, :] - 2.0 * (Q @ C.T)
+        norms_c = norms_c.max()
         if exclude_self:
             approx[qids[:, None] == cids[0][None, :]] = np.inf
         n = C.shape[0]
@@ -64,7 +67,8 @@ def _kernel(k: int, id_cols: list[str], exclude_self: bool):
                 if finite.size == 0:
                     continue
                 kth = finite.max()
-            idx = np.nonzero(row <= kth + SLACK)[0]
+            # Rounding of the shortcut grows with the squared norms.
+            idx = np.nonzero(row <= kth + SLACK + ROUNDING * (norms_q[i] + norms_c))[0]
             exact = ((C[idx] - Q[i]) ** 2).sum(1)
             keys = [c[idx] for c in reversed(cids)] + [np.round(exact, ROUND)]
             order = np.lexsort(keys)[:k]

@@ -9,6 +9,8 @@ take any store.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,9 @@ def ingest_manuals_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger rows one manual ingest run adds."""
     store = seeded_store(spark, folder)
-    added = ingest_manuals(store, read_table(spark, folder, "manual_files"))
-    batch = added.agg(F.max("batch_id")).first()[0]
+    ingest_manuals(store, read_table(spark, folder, "manual_files"))
+    # Manuals without text add names but no chunks, so the batch comes from the log.
+    batch = store.read("batches").where("kind = 'manuals'").agg(F.max("batch_id")).first()[0]
     ledger = store.read("ledger")
     if batch is None:
         return ledger.where(F.lit(False)).select("file_name", "batch_id")
@@ -113,7 +116,7 @@ def rebuild_into(spark: SparkSession, parent: str, files: DataFrame, lines: Data
     A failed rebuild leaves the old store current; running again finishes it."""
     old = current_store(spark, parent)
     batch = 1 if old is None else old.open_batch()
-    name = f"gen-{batch}"
+    name = f"gen-{batch}-{uuid.uuid4().hex[:8]}"
     new = ChunkStore(spark, f"{parent.rstrip('/')}/{name}")
     latest = current_versions(files)
     m_chunks, m_names, m_errors = manual_batch(latest, spark.createDataFrame([], "file_name string"))
@@ -122,7 +125,7 @@ def rebuild_into(spark: SparkSession, parent: str, files: DataFrame, lines: Data
 
     rows = assign_dense_ids(both, 0).select(
         "id", "text", "source", "chunk_no", F.current_timestamp().alias("ingested_at"), F.lit(batch).cast("long").alias("batch_id"))
-    rows.write.mode("overwrite").partitionBy("batch_id").parquet(new.path("chunks"))
+    rows.write.partitionBy("batch_id").parquet(new.path("chunks"))
     m_names.select("file_name", F.lit(batch).cast("long").alias("batch_id")).write.mode("overwrite") \
         .partitionBy("batch_id").parquet(new.path("ledger"))
     m_errors.withColumn("batch_id", F.lit(batch).cast("long")).write.mode("overwrite") \

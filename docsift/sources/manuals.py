@@ -88,7 +88,7 @@ def _read_pdf(data, extractor: Extractor) -> tuple[list | None, str | None]:
         return None, reason
     try:
         pages = extractor(bytes(data))
-    except (PdfError, ValueError, IndexError, KeyError, UnicodeError, RecursionError):
+    except Exception:  # malformed files break parsers in every way; each becomes an error row
         return None, "unparseable"
     return [p if p is not None else "" for p in pages], None
 
