@@ -141,12 +141,12 @@ def _set_columns(texts: DataFrame, holders: DataFrame, size: int, make: Callable
 
 
 def _meet(entries: DataFrame) -> DataFrame:
-    """The entries ``node, key`` of keys that different nodes share, with each key's first and
-    last node ``a, b`` and its number of ``entries``."""
+    """The entries ``node, key`` of keys that different nodes share, with each key's first node
+    ``a`` and its number of ``entries``."""
     # Dealt out by key once, for the counts and for the rows they belong to.
     entries = entries.repartition("key")
     keys = entries.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count(F.lit(1)).alias("entries"))
-    return cut_lineage(entries.join(keys.where("a != b"), "key").select("key", "node", "a", "b", "entries"))
+    return cut_lineage(entries.join(keys.where("a != b"), "key").select("key", "node", "a", "entries"))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -181,23 +181,22 @@ def near_duplicate_groups(
     Repeated rows link with each other.  An empty table gives an empty result.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    index = cut_lineage(_index(texts, size, percent))
+    scanned = _index(texts, size, percent)
+    # Prefixes are most of the index and needed once, so they are not written.
+    index = cut_lineage(scanned.drop("prefix"))
     nodes = index.groupBy("node").agg(F.min("doc_key").alias("doc_key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
-    singles = _meet(index.select("node", F.explode("prefix").alias("key")))
+    singles = _meet(scanned.select("node", F.explode("prefix").alias("key")))
     common = singles.where(F.col("entries") > RARE).groupBy("node").agg(F.countDistinct("key").alias("common"))
     frequent = nodes.join(common, "node").where(F.col("common") > _slack(F.floor(F.col("n") * percent / 100)))
     combined = _set_columns(texts, frequent, size, lambda s: np.concatenate([s[:0], *_combinations(s, percent)]) if len(s) else s)
     combinations = _meet(combined.select("node", F.explode("values").alias("key")))
-    # Compare all sets of a key with its first and last one, then only what is still in
-    # different groups.
-    crowded = singles.where(F.col("entries") <= RARE).union(combinations).select("key", "node", "a", "b").distinct()
-    first = crowded.where("node > a").select("a", F.col("node").alias("b"))
-    last = crowded.where("node < b").select(F.col("node").alias("a"), "b")
-    links = cut_lineage(_links(first.union(last), texts, nodes, size, percent))
+    # Compare all sets of a key with its first one, then only what is still in different groups.
+    crowded = singles.where(F.col("entries") <= RARE).union(combinations).select("key", "node", "a").distinct()
+    links = cut_lineage(_links(crowded.where("node > a").select("a", F.col("node").alias("b")), texts, nodes, size, percent))
     groups = components(links)
     named = crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    rest = cut_lineage(named.join(apart.select("key"), "key").where("node != a and node != b").select("key", "node", "component"))
+    rest = cut_lineage(named.join(apart.select("key"), "key").where("node != a").select("key", "node", "component"))
     if not rest.isEmpty():
         other = rest.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
         pairs = rest.withColumnRenamed("node", "a").join(other, "key").where("a < b and component != other").select("a", "b")
