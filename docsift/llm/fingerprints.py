@@ -22,10 +22,16 @@ TOGETHER = 2
 DIGITS = 4
 
 
-def _runs(items: Column, same: str) -> Column:
-    """Slices of the sorted array ``items`` whose elements agree in the field ``same``."""
-    starts = F.filter(F.sequence(F.lit(1), F.size(items)), lambda i: (i == 1) | (F.get(items, i - 1)[same] != F.get(items, i - 2)[same]))
-    return F.transform(starts, lambda at, i: F.slice(items, at, F.coalesce(F.get(starts, i + 1), F.size(items) + 1) - at))
+def _starts(items: str, same: str) -> Column:
+    """Where the runs of equal field ``same`` begin in the sorted array column ``items``."""
+    item = F.col(items)
+    return F.filter(F.sequence(F.lit(1), F.size(item)), lambda i: (i == 1) | (F.get(item, i - 1)[same] != F.get(item, i - 2)[same]))
+
+
+def _runs(items: str, starts: str) -> Column:
+    """Slices of ``items`` from one start to the next."""
+    after = F.size(items) + 1
+    return F.transform(F.col(starts), lambda at, i: F.slice(F.col(items), at, F.coalesce(F.get(F.col(starts), i + 1), after) - at))
 
 
 def with_fingerprint(texts: DataFrame, text: str, name: str) -> DataFrame:
@@ -34,28 +40,30 @@ def with_fingerprint(texts: DataFrame, text: str, name: str) -> DataFrame:
 
     A text of fewer than ``WORDS`` words is one k-mer.
     """
-    # Each step is a column of its own so that it is computed once.
+    # Each step is a column of its own so that it is computed once per text, not per element.
     words = F.split(F.col(text), " ")
     steps = texts.withColumn("_words", words)
     last = F.greatest(F.size("_words") - (WORDS - 1), F.lit(1))
     grams = F.transform(F.sequence(F.lit(1), last), lambda i: F.struct(F.xxhash64(F.slice("_words", i, WORDS)).alias("gram"), i.alias("at")))
-    steps = steps.withColumn("_grams", F.sort_array(grams)).drop("_words")
+    steps = steps.withColumn("_grams", F.sort_array(grams)).drop("_words").withColumn("_starts", _starts("_grams", "gram"))
 
     def number(run: Column) -> Column:
         return F.transform(run, lambda g, n: F.struct(F.pmod(F.xxhash64(g["gram"], n), F.lit(BUCKETS)).alias("bucket"), F.xxhash64(n, g["gram"]).alias("key"), g["at"].alias("at")))
 
-    numbered = F.sort_array(F.flatten(F.transform(_runs(F.col("_grams"), "gram"), number)))
-    steps = steps.withColumn("_numbered", numbered).drop("_grams")
+    numbered = F.sort_array(F.flatten(F.transform(_runs("_grams", "_starts"), number)))
+    steps = steps.withColumn("_numbered", numbered).drop("_grams", "_starts").withColumn("_starts", _starts("_numbered", "bucket"))
 
     def together(run: Column) -> Column:
         least = F.sort_array(F.transform(F.slice(run, 1, TOGETHER), lambda g: F.struct(g["at"].alias("at"), g["key"].alias("key"))))
         return F.struct(F.get(run, F.lit(0))["bucket"].alias("bucket"), F.xxhash64(F.transform(least, lambda g: g["key"])).alias("hash"))
 
-    chosen = F.map_from_entries(F.transform(_runs(F.col("_numbered"), "bucket"), together))
-    steps = steps.withColumn("_chosen", chosen).drop("_numbered")
+    chosen = F.map_from_entries(F.transform(_runs("_numbered", "_starts"), together))
+    steps = steps.withColumn("_chosen", chosen).drop("_numbered", "_starts")
     digits = F.transform(
         F.sequence(F.lit(0).cast("long"), F.lit(BUCKETS - 1).cast("long")),
-        lambda b: F.coalesce(F.right(F.lpad(F.hex(F.get(F.array(F.element_at("_chosen", b)), F.lit(0))), 16, "0"), F.lit(DIGITS)), F.lit("." * DIGITS)),
+        lambda b: F.when(
+            F.array_contains(F.map_keys("_chosen"), b), F.right(F.lpad(F.hex(F.element_at("_chosen", b)), 16, "0"), F.lit(DIGITS))
+        ).otherwise("." * DIGITS),
     )
     return steps.withColumn(name, F.array_join(digits, "")).drop("_chosen")
 
