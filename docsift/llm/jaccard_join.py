@@ -32,8 +32,13 @@ SHINGLE_WORDS = 3
 RARE = 16
 # Rows of two numbers up to which a table is sent to every task.
 BROADCAST_ROWS = 1_000_000
+# Shingles of the sets that are compared with those of another block in one task.
+BLOCK_SHINGLES = 1 << 18
+# What a set counts in a block besides its shingles, which bounds the number of small sets.
+_SET_COST = 128
+_COLUMNS = 2048
 _GROWTH = 1.5
-_SKETCH = 64
+_SKETCH = 256
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -113,7 +118,8 @@ def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 total = np.r_[np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5BD1E995)))]
                 node = mix(total[cuts[1:]] - total[cuts[:-1]] + n.astype(np.uint64)).view(np.int64)
                 part = np.repeat(np.arange(rows), n) * _SKETCH + (shingles % np.uint64(_SKETCH)).astype(np.int64)
-                counts = pa.array(np.bincount(part, minlength=rows * _SKETCH).astype(np.int32))
+                # Capped counts differ by no more than the real ones.
+                counts = pa.array(np.minimum(np.bincount(part, minlength=rows * _SKETCH), 127).astype(np.int8))
                 sketch = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * _SKETCH), counts)
                 prefix = _lists([_prefix(shingles[a:b], percent) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)])
                 columns = [batch.column(0).slice(row, rows), batch.column(1).slice(row, rows), pa.array(n), pa.array(node), sketch, prefix]
@@ -121,7 +127,7 @@ def _index(texts: DataFrame, size: int, percent: int) -> DataFrame:
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.select("doc_key", "id", "text").mapInArrow(
-        run, f"doc_key long, id {kind}, n long, node long, sketch array<int>, prefix array<long>"
+        run, f"doc_key long, id {kind}, n long, node long, sketch array<tinyint>, prefix array<long>"
     )
 
 
@@ -164,6 +170,85 @@ def _links(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, perc
     return sides.where(common * 100 >= either * percent).select("a", "b")
 
 
+def _near(sets: pa.ListArray, percent: int) -> np.ndarray:
+    """Matrix of the sets that reach the threshold, from counting common members."""
+    n = np.diff(sets.offsets.to_numpy())
+    _, member, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(n)), n)
+    # Members of one set only add nothing in common.
+    column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[member]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(n), len(n)), np.float32)
+    for low in range(0, int((times > 1).sum()), _COLUMNS):
+        a, b = np.searchsorted(column, [low, low + _COLUMNS])
+        held = np.zeros((len(n), _COLUMNS), np.float32)
+        held[owner[a:b], column[a:b] - low] = 1
+        common += held @ held.T
+    return common >= -(-np.add.outer(n, n) * percent // (100 + percent))
+
+
+def _tree(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect what ``near`` connects, fewer than it has rows."""
+    left = np.ones(len(near), bool)
+    ends: list[tuple[np.ndarray, np.ndarray]] = []
+    for start in range(len(near)):
+        reached = [start] if left[start] else []
+        left[start] = False
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(near[at] & left)
+            left[new] = False
+            ends.append((np.full(len(new), at), new))
+            reached.extend(new.tolist())
+    return np.concatenate([e[0] for e in ends]), np.concatenate([e[1] for e in ends])
+
+
+def _possible(n: np.ndarray, sketches: np.ndarray, component: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may be near one of another component, going by the counts of their hash ranges."""
+    found = np.zeros(len(n), bool)
+    for at in range(0, len(n), 256):
+        part = slice(at, at + 256)
+        differ = np.zeros((len(n[part]), len(n)), np.int16)
+        for counts in sketches.T.astype(np.int16):
+            differ += np.abs(np.subtract.outer(counts[part], counts))
+        near = differ * np.int64(100 + percent) <= np.add.outer(n[part], n) * (100 - percent)
+        found[part] = (near & (component[part, None] != component)).any(axis=1)
+    return found
+
+
+def _block_links(members: DataFrame, texts: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect near sets of different ``component`` among the ``node`` rows of each ``a``.
+
+    A large group is dealt into blocks, and a task compares two of them, so
+    neither a whole group nor its pairs are ever rows of one task.
+    """
+    sized = members.join(nodes.select("node", "n", "sketch"), "node")
+    blocks = sized.groupBy("a").agg(F.ceil(F.sum(F.col("n") + _SET_COST) / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("own")) | (F.col("blocks") == 1))
+    dealt = sized.join(blocks, "a").withColumn("own", own).withColumn("other", F.explode(others))
+    dealt = dealt.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    block = ["a", "low", "high"]
+
+    def sift(group: pa.Table) -> pa.Table:
+        n, component = group.column("n").to_numpy(), group.column("component").to_numpy()
+        sketches = pa.concat_arrays(group.column("sketch").chunks).flatten().to_numpy().reshape(-1, _SKETCH)
+        return group.select([*block, "node"]).filter(pa.array(_possible(n, sketches, component, percent)))
+
+    sifted = dealt.select(*block, "node", "n", "component", "sketch").groupBy(*block)
+    left = cut_lineage(sifted.applyInArrow(sift, "a long, low int, high int, node long"))
+    wanted = nodes.join(left.select("node").distinct(), "node")
+    sets = _set_columns(texts, wanted, size, lambda shingles: shingles).dropDuplicates(["node"])
+
+    def compare(group: pa.Table) -> pa.Table:
+        a, b = _tree(_near(pa.concat_arrays(group.column("values").chunks), percent))
+        node = group.column("node").to_numpy()
+        return pa.table({"a": node[a], "b": node[b]})
+
+    return cut_lineage(left.join(sets, "node").groupBy(*block).applyInArrow(compare, "a long, b long").distinct())
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     *,
@@ -190,18 +275,15 @@ def near_duplicate_groups(
     frequent = nodes.join(common, "node").where(F.col("common") > _slack(F.floor(F.col("n") * percent / 100)))
     combined = _set_columns(texts, frequent, size, lambda s: np.concatenate([s[:0], *_combinations(s, percent)]) if len(s) else s)
     combinations = _meet(combined.select("node", F.explode("values").alias("key")))
-    # Compare all sets of a key with its first one, then only what is still in different groups.
+    # Compare all sets of a key with its first one, then all sets that are still in different groups.
     crowded = singles.where(F.col("entries") <= RARE).union(combinations).select("key", "node", "a").distinct()
     links = cut_lineage(_links(crowded.where("node > a").select("a", F.col("node").alias("b")), texts, nodes, size, percent))
     groups = components(links)
-    named = crowded.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = crowded.where("node != a").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    rest = cut_lineage(named.join(apart.select("key"), "key").where("node != a").select("key", "node", "component"))
+    rest = cut_lineage(named.join(apart.select("key"), "key").select("a", "node", "component").distinct())
     if not rest.isEmpty():
-        other = rest.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-        pairs = rest.withColumnRenamed("node", "a").join(other, "key").where("a < b and component != other").select("a", "b")
-        more = _links(pairs, texts, nodes, size, percent)
-        groups = components(links.union(more))
+        groups = components(links.union(_block_links(rest, texts, nodes, size, percent)))
     ids = index.where("n > 0").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = ids.groupBy("component").agg(F.min("id").alias("component_id"))
     # Names come from one row per node, so large groups of copies stay spread out.

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from docsift.llm import jaccard_join
@@ -29,9 +31,10 @@ def brute(rows, size, percent):
     return sorted(((r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group, strict=True)), key=str)
 
 
-@pytest.mark.parametrize("seed,size,percent,rare", [(0, 3, 90, 16), (1, 3, 90, 2), (2, 5, 80, 2), (3, 1, 90, 2)])
-def test_groups(spark, monkeypatch, seed, size, percent, rare):
+@pytest.mark.parametrize("seed,size,percent,rare,block", [(0, 3, 90, 16, 1 << 18), (1, 3, 90, 2, 500), (2, 5, 80, 2, 500), (3, 1, 90, 2, 1 << 18)])
+def test_groups(spark, monkeypatch, seed, size, percent, rare, block):
     monkeypatch.setattr(jaccard_join, "RARE", rare)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     rng = random.Random(seed)
     vocabulary = [f"w{i}" for i in range(400)]
     quoted = [rng.choice(vocabulary) for _ in range(30)]
@@ -56,3 +59,22 @@ def test_groups(spark, monkeypatch, seed, size, percent, rare):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_near_matrix_and_tree(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_COLUMNS", 7)
+    rng = np.random.default_rng(0)
+    sets = [np.unique(rng.integers(0, 40, rng.integers(1, 40))) for _ in range(60)]
+    sets += [np.delete(s, 0) for s in sets if len(s) > 1]
+    near = jaccard_join._near(pa.array(sets, pa.list_(pa.int64())), 80)
+    assert (near == [[100 * len({*a} & {*b}) >= 80 * len({*a} | {*b}) for b in sets] for a in sets]).all()
+    a, b = jaccard_join._tree(near)
+    assert near[a, b].all() and len(a) < len(sets)
+    reach = near.copy()
+    for _ in range(7):
+        reach = reach @ reach
+    tree = np.eye(len(sets), dtype=bool)
+    tree[a, b] = tree[b, a] = True
+    for _ in range(7):
+        tree = tree @ tree
+    assert (tree == reach).all()
