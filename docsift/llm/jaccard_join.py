@@ -223,7 +223,7 @@ def _block_links(members: DataFrame, texts: DataFrame, nodes: DataFrame, size: i
     A large group is dealt into blocks, and a task compares two of them, so
     neither a whole group nor its pairs are ever rows of one task.
     """
-    sized = members.join(nodes.select("node", "n", "sketch"), "node")
+    sized = members.join(nodes.select("node", "n"), "node")
     blocks = sized.groupBy("a").agg(F.ceil(F.sum(F.col("n") + _SET_COST) / BLOCK_SHINGLES).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: (other != F.col("own")) | (F.col("blocks") == 1))
@@ -236,7 +236,8 @@ def _block_links(members: DataFrame, texts: DataFrame, nodes: DataFrame, size: i
         sketches = pa.concat_arrays(group.column("sketch").chunks).flatten().to_numpy().reshape(-1, _SKETCH)
         return group.select([*block, "node"]).filter(pa.array(_possible(n, sketches, component, percent)))
 
-    sifted = dealt.select(*block, "node", "n", "component", "sketch").groupBy(*block)
+    # Sketches join last, so that they are dealt out once.
+    sifted = dealt.select(*block, "node", "n", "component").join(nodes.select("node", "sketch"), "node").groupBy(*block)
     left = cut_lineage(sifted.applyInArrow(sift, "a long, low int, high int, node long"))
     wanted = nodes.join(left.select("node").distinct(), "node")
     sets = _set_columns(texts, wanted, size, lambda shingles: shingles).dropDuplicates(["node"])
