@@ -29,12 +29,13 @@ def answer_questions(spark: SparkSession, folder: str, job: an.AnswerJob | None
 
 def answer_questions_indexed(spark: SparkSession, folder: str) -> DataFrame:
     """As :func:`answer_questions`, retrieving through a 64-cell inverted-file index probed at 8 cells."""
-    return answer_questions(spark, folder, an.AnswerJob(cells=64, nprobe=8))
+    job = an.index_chunks(an.AnswerJob(cells=64, nprobe=8), read_table(spark, folder, "chunk_store"), fresh_dir(spark, "index"))
+    return answer_questions(spark, folder, job)
 
 
 def saved_answerer_score(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the answering job, load it in a new session and answer the question table."""
-    job = an.AnswerJob()
+    """Save the answering job with the place of its index, load it in a new session and answer the question table."""
+    job = an.index_chunks(an.AnswerJob(), read_table(spark, folder, "chunk_store"), fresh_dir(spark, "index"))
     questions = read_table(spark, folder, "questions")
     saved = fresh_dir(spark, "answer-job")
     an.save_job(spark, job, saved, questions.orderBy("query_id").limit(5))

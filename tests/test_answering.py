@@ -115,3 +115,22 @@ def test_hosted_generator_decodes_predictions(monkeypatch):
     assert gen("p", "c", 200) == "an answer"
     assert gen("p", "c", 200) == '{"a":1}'
     assert hosted.HttpEmbedder(settings)(["x", None, "y"]) == [[0.1, 0.2], None, [0.3, 0.4]]
+
+
+def test_saved_job_answers_from_its_stored_index(spark, tmp_path):
+    questions, chunks = make_tables(spark)
+    exact = sorted(map(tuple, an.answer_plan(an.AnswerJob(), questions, chunks).collect()))
+    for cells in (None, 3):
+        where = str(tmp_path / f"cells-{cells}")
+        job = an.index_chunks(an.AnswerJob(cells=cells), chunks, f"{where}/index")
+        an.save_job(spark, job, f"{where}/job", questions.limit(1))
+        loaded, _ = an.load_job(spark, f"{where}/job")
+        assert loaded.index == f"{where}/index"
+        assert sorted(map(tuple, an.answer_plan(loaded, questions, chunks).collect())) == exact
+
+
+def test_index_of_an_empty_chunk_table_finds_nothing(spark, tmp_path):
+    questions, chunks = make_tables(spark)
+    none = chunks.where("false")
+    job = an.index_chunks(an.AnswerJob(), none, str(tmp_path / "index"))
+    assert {r.context for r in an.answer_plan(job, questions, none).collect()} == {"", None}
