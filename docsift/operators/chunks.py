@@ -19,9 +19,9 @@ from docsift.functions.text import BLANK
 from docsift.io import ship_package
 
 
-def _spread(df: DataFrame, key: str, partitions: int | None) -> DataFrame:
+def _spread(df: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key)
+    return df.repartition(n, *keys)
 
 
 def explode_chunks(
@@ -34,7 +34,7 @@ def explode_chunks(
 ) -> DataFrame:
     """One row per kept chunk of each row: ``key_cols..., chunk_no, text``.
     NULL or blank texts give no rows."""
-    spread = _spread(docs.select(*key_cols, text_col), key_cols[0], partitions)
+    spread = _spread(docs.select(*key_cols, text_col), key_cols, partitions)
     return spread.select(
         *key_cols,
         F.posexplode(chunk_array(F.col(text_col), size, overlap)).alias("chunk_no", "text"),

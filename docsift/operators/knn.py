@@ -150,7 +150,7 @@ def block_top_k(
     # Spread block pairs over a fixed number of tasks.  An explicit partition
     # count is not coalesced by adaptive execution, which would otherwise pack
     # every small-but-CPU-heavy block pair into one task.
-    grid = grid.persist()
+    grid = cut_lineage(grid)
     pairs = grid.agg(F.sum(F.col("_qblocks") * F.col("_cblocks"))).first()[0] or 1
     sc = spark.sparkContext
     cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * sc.defaultParallelism)

@@ -42,10 +42,14 @@ def question_intake(questions: DataFrame) -> DataFrame:
     )
 
 
-def write_intake(intake: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    """Write accepted questions and the quarantine of rejected ones as two tables."""
+def write_intake(intake: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
+    """Write accepted questions and the quarantine of rejected ones as two tables;
+    returns the rows of both, read back."""
     intake.where(F.col("error").isNull()).drop("error").write.mode("overwrite").parquet(accepted_path)
     intake.where(F.col("error").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    read = intake.sparkSession.read
+    accepted = read.parquet(accepted_path).withColumn("error", F.lit(None).cast("string"))
+    return accepted.unionByName(read.parquet(quarantine_path)).select(*intake.columns)
 
 
 def request_encode(questions: DataFrame) -> DataFrame:

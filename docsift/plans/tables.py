@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docsift.io import read_table
+from docsift.io import cut_lineage, fresh_dir, read_table
 from docsift.operators import chunks as ch
 from docsift.operators import questions as qs
 from docsift.operators import replies as rp
@@ -28,7 +28,9 @@ def question_guard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def question_intake(spark: SparkSession, folder: str) -> DataFrame:
-    return qs.question_intake(_t(spark, folder, "questions"))
+    """Write the accepted and the quarantined questions as two tables and return both."""
+    where = fresh_dir(spark, "intake")
+    return qs.write_intake(qs.question_intake(_t(spark, folder, "questions")), f"{where}/accepted", f"{where}/quarantine")
 
 
 def request_encode(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +66,9 @@ def session_turns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def answer_retry_queue(spark: SparkSession, folder: str) -> DataFrame:
-    return rp.answer_retry_queue(_t(spark, folder, "questions"), _t(spark, folder, "model_replies"))
+    """Write the work list of the next answering run and return it."""
+    queue = rp.answer_retry_queue(_t(spark, folder, "questions"), _t(spark, folder, "model_replies"))
+    return rp.write_retry_queue(queue, fresh_dir(spark, "retry-queue"))
 
 
 def chunk_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +104,12 @@ def embed_questions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def question_vector_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    return vc.question_vector_backfill(_t(spark, folder, "questions"), _t(spark, folder, "question_vectors"))
+    """Embed the questions without a usable cached vector, write the cache with them
+    in place of stale rows, and return the new vectors."""
+    cache = _t(spark, folder, "question_vectors")
+    fresh = cut_lineage(vc.question_vector_backfill(_t(spark, folder, "questions"), cache))
+    vc.upsert_question_vectors(cache, fresh, fresh_dir(spark, "question-vectors"))
+    return fresh
 
 
 def vector_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
