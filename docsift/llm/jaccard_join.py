@@ -258,11 +258,11 @@ def near_duplicate_groups(
     size: int = SHINGLE_WORDS,
     percent: int = SIMILARITY_PERCENT,
 ) -> DataFrame:
-    """``doc_key, id, n_shingles, component_id`` for each row of ``docs``.
+    """``doc_key, id, n_shingles, component_id, component`` for each row of ``docs``.
 
     Two documents link when the Jaccard similarity of their shingle sets is at
     least ``percent`` / 100; ``component_id`` is the smallest id that links
-    reach.  A NULL text or one without words has no shingles and links with
+    reach, and ``component`` tells groups apart whose smallest ids are equal.  A NULL text or one without words has no shingles and links with
     nothing, so its component is its own id.  NULL ids are never the smallest.
     Repeated rows link with each other.  An empty table gives an empty result.
     """
@@ -288,19 +288,26 @@ def near_duplicate_groups(
     ids = index.where("n > 0").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = ids.groupBy("component").agg(F.min("id").alias("component_id"))
     # Names come from one row per node, so large groups of copies stay spread out.
-    of_node = ids.select("node", "component").distinct().join(smallest, "component").select("node", "component_id")
+    of_node = ids.select("node", "component").distinct().join(smallest, "component")
     own = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))
-    return index.join(of_node, "node", "left").select("doc_key", "id", F.col("n").alias("n_shingles"), own.alias("component_id"))
+    return index.join(of_node, "node", "left").select("doc_key", "id", F.col("n").alias("n_shingles"), own.alias("component_id"), "component")
 
 
 def keep_one_each(docs: DataFrame, *, size: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest
-    ``doc_id``, whose copies are dropped too.  Documents without words all stay."""
+    ``doc_id``, whose copies are dropped too, also those under the same id.  Documents without
+    words all stay."""
     groups = near_duplicate_groups(docs, size=size, percent=percent)
-    leads = F.col("n_shingles").eqNullSafe(0) | F.col("id").eqNullSafe(F.col("component_id"))
-    kept = groups.where(leads).select(F.col("doc_key").alias("_key")).distinct()
+    leads = groups.where((F.col("n_shingles") > 0) & F.col("id").eqNullSafe(F.col("component_id")))
+    rows = leads.groupBy("component", "doc_key").agg(F.count(F.lit(1)).alias("rows"))
+    first = rows.groupBy("component").agg(F.min(F.struct("doc_key", "rows")).alias("first"))
+    wordless = groups.where("n_shingles = 0").select("doc_key", F.lit(False)).distinct()
+    kept = cut_lineage(first.select("first.doc_key", F.col("first.rows") > 1).union(wordless).toDF("_key", "_repeated"))
     keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce(F.col("text").cast("string"), F.lit(""))))
-    return keyed.join(kept, "_key", "left_semi").select(*docs.columns)
+    # Only rows that occur more than once are brought together.
+    once = keyed.join(kept.where("not _repeated"), "_key", "left_semi")
+    repeated = keyed.join(kept.where("_repeated"), "_key", "left_semi").dropDuplicates(["_key"])
+    return once.unionByName(repeated).select(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

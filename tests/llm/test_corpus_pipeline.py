@@ -27,3 +27,14 @@ def test_stages(spark, tmp_path):
     left = {r.doc_id: r for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert set(left) == {*range(100), 103, 104, 105, 106}
     assert left[103].n_tokens < left[1].n_tokens * 200 / 90 * 1.3 and left[105].n_tokens == 0
+
+
+def test_repeated_rows_keep_their_text(spark):
+    rng = random.Random(6)
+    long, short, edited, other = (" ".join(str(rng.randrange(10**6)) for _ in range(n)) for n in (150, 20, 150, 150))
+    rows = [(1, long), (1, long), (2, short), (2, short), (3, edited), (3, edited + " end"), (3, other), (None, other[9:]), (4, None), (4, ""), (4, "")]
+    rows += [(None, long[9:]), (None, edited[::-1]), (None, edited[::-1] + " end")]
+    docs = spark.createDataFrame([(*r, "s") for r in rows], "doc_id long, text string, source string").repartition(3)
+    left = corpus_pipeline.repeated_strings(spark, corpus_pipeline.near_duplicates(spark, docs, ""), "")
+    got = [(r.doc_id, (r.text or "").removesuffix(" end")) for r in left.collect()]
+    assert sorted(got, key=str) == sorted([(1, long), (2, short), (3, edited), (3, other), (4, ""), (4, ""), (4, ""), (None, edited[::-1])], key=str)
