@@ -33,6 +33,11 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
 
 
+def _values(text: Column) -> Column:
+    """The words of ``text`` as written, one for each word of its template, which has none for free-standing marks."""
+    return _words(F.regexp_replace(text, r"(?<!\S)[.,;:!?\"()\[\]*]+(?!\S)", ""))
+
+
 def template_words(text: Column) -> Column:
     """Template of each word of ``text``, in order.
 
@@ -71,8 +76,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
     Repeated documents and items each count.  Empty tables give an empty result.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where(F.trim("text") != "")
-    items = cut_lineage(items.select("item_id", template_words(F.col("text")).alias("words"), _words(F.col("text")).alias("item_values")))
+    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike(r"[^\s.,;:!?\"()\[\]*]"))
+    items = cut_lineage(items.select("item_id", template_words(F.col("text")).alias("words"), _values(F.col("text")).alias("item_values")))
     sizes = items.select(F.least(F.size("words"), F.lit(window)).alias("n")).distinct()
     lengths = sorted(r.n for r in sizes.collect())  # at most ``window`` numbers
     found = None
@@ -93,7 +98,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
         scanned = templates.select("doc_key", F.posexplode(_windows(F.col("words"), n)).alias("at", "hash"))
         hits = scanned.join(keys, "hash").groupBy("doc_key").agg(F.collect_set(F.struct("at", "hash")).alias("hits"))
         # The values themselves are read only from the few documents with a hit.
-        held = texts.join(hits, "doc_key").select("doc_key", "id", _words(F.col("text")).alias("values"), F.explode("hits").alias("hit"))
+        held = texts.join(hits, "doc_key").select("doc_key", "id", _values(F.col("text")).alias("values"), F.explode("hits").alias("hit"))
         held = held.select("doc_key", "id", F.slice("values", F.col("hit.at") + 1, n).alias("values"), F.col("hit.hash").alias("hash"))
         matched = held.join(entries, "hash").where((F.col("slots") == 0) | _one_to_one(F.col("values"), F.col("item_values"), F.col("template")))
         plain = [F.translate(F.lower(F.array_join(c, " ")), _MARKS, "") for c in ("values", "item_values")]

@@ -29,6 +29,14 @@ def test_leaks(spark):
     assert leaks(spark, texts) == {(3, 1): True, (4, 1): False, (6, 2): True, (8, 1): True, (10, 1): False}
 
 
+def test_free_standing_marks(spark):
+    plain, french = "Tom has 5 apples and Ann has 7 pears", "Combien de pommes a Marie ? Elle en a 5 et Paul en a 7 : qui en a plus ?"
+    benchmark = spark.createDataFrame([(1, plain), (2, french), (3, "?")], "item_id long, text string")
+    texts = [f"* {plain}", f"Liste :\n* {french}", french.replace(" ?", "?").replace(" :", ":"), "* " + plain.replace("5", "6"), "* ?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.id, r.item_id): r.exact for r in find_leaks(docs, benchmark).collect()} == {(0, 1): True, (1, 2): True, (2, 2): True, (3, 1): False}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
