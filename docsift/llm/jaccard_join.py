@@ -273,7 +273,9 @@ def near_duplicate_groups(
     nodes = index.groupBy("node").agg(F.min("doc_key").alias("doc_key"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     singles = _meet(scanned.select("node", F.explode("prefix").alias("key")))
     common = singles.where(F.col("entries") > RARE).groupBy("node").agg(F.countDistinct("key").alias("common"))
-    frequent = nodes.join(common, "node").where(F.col("common") > _slack(F.floor(F.col("n") * percent / 100)))
+    # A small set may have no more shingles than the slack; then near ones share at least its percentage.
+    least = F.least(_slack(F.floor(F.col("n") * percent / 100)) + 1, F.ceil(F.col("n") * percent / 100))
+    frequent = nodes.join(common, "node").where(F.col("common") >= least)
     combined = _set_columns(texts, frequent, size, lambda s: np.concatenate([s[:0], *_combinations(s, percent)]) if len(s) else s)
     combinations = _meet(combined.select("node", F.explode("values").alias("key")))
     # Compare all sets of a key with its first one, then all sets that are still in different groups.

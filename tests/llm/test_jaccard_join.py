@@ -31,7 +31,7 @@ def brute(rows, size, percent):
     return sorted(((r[0], len(s), least[g]) for r, s, g in zip(rows, sets, group, strict=True)), key=str)
 
 
-@pytest.mark.parametrize("seed,size,percent,rare,block", [(0, 3, 90, 16, 1 << 18), (1, 3, 90, 2, 500), (2, 5, 80, 2, 500), (3, 1, 90, 2, 1 << 18)])
+@pytest.mark.parametrize("seed,size,percent,rare,block", [(0, 3, 90, 16, 1 << 18), (1, 3, 90, 2, 500), (2, 5, 80, 2, 500), (3, 1, 90, 2, 1 << 18), (4, 5, 80, 16, 1 << 18)])
 def test_groups(spark, monkeypatch, seed, size, percent, rare, block):
     monkeypatch.setattr(jaccard_join, "RARE", rare)
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
@@ -49,6 +49,8 @@ def test_groups(spark, monkeypatch, seed, size, percent, rare, block):
             if rng.random() < 0.3:
                 base = [*base, rng.choice(vocabulary)]
     texts += [" ".join(quoted + [rng.choice(vocabulary) for _ in range(4)]) for _ in range(15)]
+    # Common shingles in sets as small as 4 and 5.
+    texts += ["one line of just eight words in all"] * 17 + ["one line of just eight words in all again"]
     rows = [(i, t) for i, t in enumerate(texts)]
     rng.shuffle(rows)
     rows += [(None, texts[20]), (None, "alone here now"), (5, texts[40]), rows[3]]
