@@ -1,11 +1,11 @@
 """Finding benchmark questions in a corpus, also with other numbers, names or units.
 
-Texts are brought to a template: numbers, units and names become typed
-placeholders, and case and punctuation go.  Windows of template words are
-hashed and joined with those of the benchmark.  Where a window holds
-placeholders, the values behind them must map one to one, so a question with
-its quantities exchanged is found while an unrelated text of the same shape is
-not.  Everything runs as SQL expressions and joins.
+Windows of words without case and punctuation are hashed and joined with those
+of the benchmark, which finds every copy.  For changed copies, texts are also
+brought to a template, where numbers, units and names are typed placeholders.
+The values behind the placeholders of a window must map one to one, so a
+question with its quantities exchanged is found while an unrelated text of the
+same shape is not.  Everything runs as SQL expressions and joins.
 """
 
 from __future__ import annotations
@@ -33,6 +33,11 @@ def _words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), " ")
 
 
+def _plain_words(text: Column) -> Column:
+    """The words of ``text`` without case and punctuation, one for each word of its template."""
+    return _words(F.translate(F.lower(text), _MARKS, ""))
+
+
 def _values(text: Column) -> Column:
     """The words of ``text`` as written, one for each word of its template, which has none for free-standing marks."""
     return _words(F.regexp_replace(text, r"(?<!\S)[.,;:!?\"()\[\]*]+(?!\S)", ""))
@@ -66,44 +71,54 @@ def _one_to_one(ours: Column, theirs: Column, template: Column) -> Column:
     return (both == one) & (both == other)
 
 
+def _common_windows(texts: DataFrame, words: Column, n: int, hashes: DataFrame) -> DataFrame:
+    """``doc_key, at, hash``: the windows of ``n`` of the ``words`` of each text that are among ``hashes``."""
+    keys = hashes.select("hash").distinct()
+    if keys.count() <= BROADCAST_WINDOWS:
+        keys = F.broadcast(keys)
+    # A column of its own, so that the words of each text are made once and not for every window.
+    worded = texts.where(F.length("text") > 0).select("doc_key", words.alias("words"))
+    return worded.select("doc_key", F.posexplode(_windows(F.col("words"), n)).alias("at", "hash")).join(keys, "hash")
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """``doc_key, id, item_id, windows, exact``: documents that hold ``window`` words in a row
     of a benchmark item, or the whole of a shorter one.
 
     ``windows`` counts the item's windows found and ``exact`` says whether all of them hold the
-    item's own values.  Items without text, and windows that are mostly
-    placeholders, match nothing; NULL and empty documents hold nothing.
+    item's own values.  Items without words match nothing, and windows that are mostly
+    placeholders only their copies; NULL and empty documents hold nothing.
     Repeated documents and items each count.  Empty tables give an empty result.
     """
     texts = keyed_texts(docs, id_col, text_col)
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where(F.col("text").rlike(r"[^\s.,;:!?\"()\[\]*]"))
-    items = cut_lineage(items.select("item_id", template_words(F.col("text")).alias("words"), _values(F.col("text")).alias("item_values")))
+    items = cut_lineage(items.select("item_id", template_words(F.col("text")).alias("words"), _plain_words(F.col("text")).alias("plain"), _values(F.col("text")).alias("item_values")))
     sizes = items.select(F.least(F.size("words"), F.lit(window)).alias("n")).distinct()
     lengths = sorted(r.n for r in sizes.collect())  # at most ``window`` numbers
     found = None
     for n in lengths:
         chosen = items.where(F.size("words") >= window if n == window else F.size("words") == n)
+        copies = cut_lineage(chosen.select("item_id", F.posexplode(_windows(F.col("plain"), n)).alias("item_at", "hash")))
+        copied = _common_windows(texts, _plain_words(F.col("text")), n, copies).select("doc_key", "hash").distinct()
+        copied = copied.join(copies, "hash").join(texts.select("doc_key", "id"), "doc_key")
+        copied = copied.select("doc_key", "id", "item_id", "item_at", F.lit(True).alias("same"))
         entries = chosen.select("item_id", "words", "item_values", F.posexplode(_windows(F.col("words"), n)).alias("item_at", "hash"))
         own = F.slice("words", F.col("item_at") + 1, n)
         slots = F.size(F.filter(own, lambda w: w.isin(_NUMBER, _NAME, _UNIT)))
+        # Without placeholders only copies match.
         entries = entries.select(
-            "item_id", "item_at", "hash", own.alias("template"), F.slice("item_values", F.col("item_at") + 1, n).alias("item_values"), slots.alias("slots")
-        ).where(slots * 2 <= n)
+            "item_id", "item_at", "hash", own.alias("template"), F.slice("item_values", F.col("item_at") + 1, n).alias("item_values")
+        ).where((slots > 0) & (slots * 2 <= n))
         entries = cut_lineage(entries)
-        keys = entries.select("hash").distinct()
-        if keys.count() <= BROADCAST_WINDOWS:
-            keys = F.broadcast(keys)
-        # A column of its own, so that each text is brought to its template once and not for every window.
-        templates = texts.where(F.length("text") > 0).select("doc_key", template_words(F.col("text")).alias("words"))
-        scanned = templates.select("doc_key", F.posexplode(_windows(F.col("words"), n)).alias("at", "hash"))
-        hits = scanned.join(keys, "hash").groupBy("doc_key").agg(F.collect_set(F.struct("at", "hash")).alias("hits"))
+        hits = _common_windows(texts, template_words(F.col("text")), n, entries)
+        hits = hits.groupBy("doc_key").agg(F.collect_set(F.struct("at", "hash")).alias("hits"))
         # The values themselves are read only from the few documents with a hit.
         held = texts.join(hits, "doc_key").select("doc_key", "id", _values(F.col("text")).alias("values"), F.explode("hits").alias("hit"))
         held = held.select("doc_key", "id", F.slice("values", F.col("hit.at") + 1, n).alias("values"), F.col("hit.hash").alias("hash"))
-        matched = held.join(entries, "hash").where((F.col("slots") == 0) | _one_to_one(F.col("values"), F.col("item_values"), F.col("template")))
+        matched = held.join(entries, "hash").where(_one_to_one(F.col("values"), F.col("item_values"), F.col("template")))
         plain = [F.translate(F.lower(F.array_join(c, " ")), _MARKS, "") for c in ("values", "item_values")]
         same = plain[0] == plain[1]
-        part = matched.select("doc_key", "id", "item_id", "item_at", same.alias("same"))
+        part = copied.unionByName(matched.select("doc_key", "id", "item_id", "item_at", same.alias("same")))
         found = part if found is None else found.unionByName(part)
     if found is None:
         return texts.select("doc_key", "id", F.lit(None).cast(items.schema["item_id"].dataType).alias("item_id"), F.lit(0).cast("long").alias("windows"), F.lit(True).alias("exact")).where("false")

@@ -24,9 +24,9 @@ def test_leaks(spark):
     texts = [
         None, "", "Nothing to see here.", f"Some words. {QUESTION} More words.", f"Intro:\n{other}", "He saw Anna Berta Clara Doris.",
         "so WHAT is the capital, of that small island", "What is the capital of that", " ".join(["the"] * 5000) + ". " + QUESTION,
-        part.format(5), part.format(4),
+        part.format(5), part.format(4), "he asked What is the capital of that small island", "Then Anna Berta Clara Boris.",
     ]
-    assert leaks(spark, texts) == {(3, 1): True, (4, 1): False, (6, 2): True, (8, 1): True, (10, 1): False}
+    assert leaks(spark, texts) == {(3, 1): True, (4, 1): False, (5, 5): True, (6, 2): True, (8, 1): True, (10, 1): False, (11, 2): True}
 
 
 def test_free_standing_marks(spark):
