@@ -100,6 +100,7 @@ def block_top_k(
     max_queries: int = 1024,
     max_candidates: int = 4096,
     rank_col: str = "rank",
+    several_keys: bool = False,
 ) -> DataFrame:
     """Best ``k`` candidates per query among those sharing all ``keys``.
 
@@ -107,7 +108,8 @@ def block_top_k(
     ``cand_ids..., cand_vec, keys...``.  Returns ``query_id, rank,
     cand_ids..., distance``.  Vectors of one key must share one length.
     With ``exclude_self`` a candidate whose first id equals the query id is
-    skipped.
+    skipped.  With ``several_keys`` a candidate listed under more than one key
+    counts once for each query.
     """
     spark = queries.sparkSession
     ship_package(spark)
@@ -162,6 +164,8 @@ def block_top_k(
         .cogroup(cb.groupBy(*block_keys))
         .applyInPandas(_kernel(k, cand_ids, exclude_self), schema)
     )
+    if several_keys:
+        partial = partial.dropDuplicates(["_qid", *cand_ids])
     order = Window.partitionBy("_qid").orderBy(F.round("distance", ROUND), *cand_ids)
     ranked = partial.withColumn(rank_col, F.row_number().over(order)).where(F.col(rank_col) <= k)
     return ranked.select(F.col("_qid").alias(query_id), F.col(rank_col).cast("int").alias(rank_col), *cand_ids, "distance")
