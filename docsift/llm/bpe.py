@@ -1,8 +1,9 @@
 """Byte-pair encoding and decoding of a corpus through a table of distinct words.
 
 A word is encoded the same way wherever it stands, so each distinct word is
-encoded once.  Texts are packed into compressed blocks; a block asks for its
-distinct words, gets their ids back, and puts them in the order of its texts.
+encoded once.  Texts are packed into compressed blocks.  A block sends each of its
+distinct words to the task that keeps this part of the word table, gets the
+word's ids back, and puts them in the order of its texts.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import unicodedata
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,6 +41,13 @@ def _tokenizer(definition: str) -> tuple[Tokenizer, regex.Pattern]:
     return tokenizer, regex.compile(f"({special})" if special else r"(?!)")
 
 
+@lru_cache(maxsize=2)
+def _pieces(definition: str) -> list[str]:
+    """The table of pieces by id."""
+    known = {i: piece for piece, i in _tokenizer(definition)[0].get_vocab(with_added_tokens=True).items()}
+    return [known.get(i, "") for i in range(max(known, default=-1) + 1)]
+
+
 def split_words(text: str, definition: str) -> list[str]:
     """Normalised words of ``text``; a special token's string is a word of its own."""
     tokenizer, special = _tokenizer(definition)
@@ -106,58 +115,64 @@ def encode_decode(
     tokenizer decodes without a decoder.  NULL counts as an empty text, which
     has no ids.  Every row of ``docs`` gives one row.
     """
-    names = docs.sparkSession.sparkContext.broadcast(definition)  # one vocabulary, a few megabytes
+    spark = docs.sparkSession
+    names = spark.sparkContext.broadcast(definition)  # one vocabulary, a few megabytes
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = _pack(docs, id_col, text_col, block_chars).repartition("block")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A block's distinct words, one line each, by part of the word table."""
         for batch in batches:
             for block, packed in zip(batch.column(0), batch.column(1), strict=True):
-                seen: dict[str, int] = {}
-                for text in _unpack(packed):
-                    for word in split_words(text, names.value):
-                        seen.setdefault(word, len(seen))
-                listed = list(seen)
-                for at in range(0, len(listed), 100_000):
-                    part = listed[at : at + 100_000]
-                    places = np.arange(at, at + len(part), dtype=np.int32)
-                    yield pa.RecordBatch.from_arrays([pa.repeat(block, len(part)), pa.array(places), pa.array(part, pa.string())], ["block", "place", "word"])
+                words = list({word: None for text in _unpack(packed) for word in split_words(text, names.value)})
+                part = np.fromiter((zlib.crc32(word.encode()) % parts for word in words), np.int32, len(words))
+                order = np.argsort(part, kind="stable")
+                chosen, first = np.unique(part[order], return_index=True)
+                lines = ["\n".join([words[i] for i in places]) for places in np.split(order, first[1:])] if words else []
+                yield pa.RecordBatch.from_arrays([pa.repeat(block, len(lines)), pa.array(chosen), pa.array(lines, pa.string())], ["block", "part", "words"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, _ = _tokenizer(names.value)
+        table: dict[str, str] = {}
         for batch in batches:
-            found = tokenizer.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
-            ids = pa.array([" ".join(map(str, e.ids)) for e in found], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["word", "word_ids"])
-
-    asked = blocks.select("block", "texts").mapInArrow(ask, "block long, place int, word string")
-    table = asked.select("word").distinct().mapInArrow(encode, "word string, word_ids string")
-    answers = asked.join(table, "word").groupBy("block").agg(F.collect_list(F.struct("place", "word_ids")).alias("answers"))
+            for row in range(len(batch)):
+                words = batch.column("words")[row].as_py().split("\n")
+                new = [word for word in words if word not in table]
+                for at in range(0, len(new), 10_000):
+                    found = tokenizer.encode_batch_fast(new[at : at + 10_000], add_special_tokens=False)
+                    table.update(zip(new[at : at + 10_000], (" ".join(map(str, e.ids)) for e in found), strict=True))
+                ids = pa.array(["\n".join([table[word] for word in words])], pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, 1).select(["block", "words"]).columns, ids], ["block", "words", "word_ids"])
+
+    asked = blocks.select("block", "texts").mapInArrow(ask, "block long, part int, words string")
+    answers = asked.repartition(parts, "part").mapInArrow(encode, "block long, words string, word_ids string")
+
+    def order(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        """The ids of a block's texts; a block that came twice has equal answers twice."""
+        known: dict[str, str] = {}
+        for words, ids in zip(answers.column("words"), answers.column("word_ids"), strict=True):
+            known.update(zip(words.as_py().split("\n"), ids.as_py().split("\n"), strict=True))
+        # Each id of a distinct word is looked up in the table of pieces, whose row numbers are the ids.
+        pieces = _pieces(names.value)
+        spelled = {word: " ".join([pieces[int(i)] for i in ids.split()]) for word, ids in known.items()}
+        out = []
+        for row in range(len(blocks)):
+            ids, texts = blocks.column("ids")[row].values, _unpack(blocks.column("texts")[row])
+            for at in range(0, len(texts), 500):
+                lines, decoded = [], []
+                for text in texts[at : at + 500]:
+                    # A word can have no ids when the vocabulary lacks all its symbols.
+                    words = [word for word in split_words(text, names.value) if known[word]]
+                    lines.append(" ".join([known[word] for word in words]))
+                    decoded.append(" ".join([spelled[word] for word in words]))
+                counts = pa.array([line.count(" ") + 1 if line else 0 for line in lines], pa.int64())
+                columns = [ids.slice(at, len(lines)), counts, pa.array(lines, pa.string()), pa.array(decoded, pa.string())]
+                out.append(pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "token_ids", "decoded"]))
+        return pa.Table.from_batches(out)
 
     kind = docs.schema[id_col].dataType.simpleString()
-
-    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, _ = _tokenizer(names.value)
-        pieces = {str(i): piece for piece, i in tokenizer.get_vocab(with_added_tokens=True).items()}
-        for batch in batches:
-            for row in range(len(batch)):
-                ids, texts, answers = batch.column(0)[row].values, _unpack(batch.column(1)[row]), batch.column(2)[row].values
-                known: list[str] = []
-                if answers is not None:
-                    known = answers.field("word_ids").take(pa.compute.sort_indices(answers.field("place"))).to_pylist()
-                spelled = [" ".join([pieces[i] for i in k.split()]) for k in known]
-                seen: dict[str, int] = {}
-                for at in range(0, len(texts), 500):
-                    out: list[tuple[int, str, str]] = []
-                    for text in texts[at : at + 500]:
-                        places = [seen.setdefault(w, len(seen)) for w in split_words(text or "", names.value)]
-                        # A word can have no ids when the vocabulary lacks all its symbols.
-                        line = " ".join([known[p] for p in places if known[p]])
-                        out.append((line.count(" ") + 1 if line else 0, line, " ".join([spelled[p] for p in places if known[p]])))
-                    columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.string(), pa.string()), strict=True)]
-                    yield pa.RecordBatch.from_arrays([ids.slice(at, len(out)), *columns], ["id", "n_tokens", "token_ids", "decoded"])
-
-    joined = blocks.join(answers, "block", "left").select("ids", "texts", "answers")
-    return joined.mapInArrow(order, f"id {kind}, n_tokens long, token_ids string, decoded string")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        order, f"id {kind}, n_tokens long, token_ids string, decoded string")
 
 
 def tokenizer_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
