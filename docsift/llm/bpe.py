@@ -123,7 +123,7 @@ def encode_decode(
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block's distinct words, one line each, by part of the word table."""
         for batch in batches:
-            for block, packed in zip(batch.column(0), batch.column(1), strict=True):
+            for block, packed in zip(batch.column("block"), batch.column("texts"), strict=True):
                 words = list({word: None for text in _unpack(packed) for word in split_words(text, names.value)})
                 part = np.fromiter((zlib.crc32(word.encode()) % parts for word in words), np.int32, len(words))
                 order = np.argsort(part, kind="stable")
@@ -144,7 +144,8 @@ def encode_decode(
                 ids = pa.array(["\n".join([table[word] for word in words])], pa.string())
                 yield pa.RecordBatch.from_arrays([*batch.slice(row, 1).select(["block", "words"]).columns, ids], ["block", "words", "word_ids"])
 
-    asked = blocks.select("block", "texts").mapInArrow(ask, "block long, part int, words string")
+    # All columns, as below: so Spark moves the blocks once for both uses.
+    asked = blocks.mapInArrow(ask, "block long, part int, words string")
     answers = asked.repartition(parts, "part").mapInArrow(encode, "block long, words string, word_ids string")
 
     def order(blocks: pa.Table, answers: pa.Table) -> pa.Table:
