@@ -1,23 +1,22 @@
 """Byte-pair encoding and decoding of a corpus through a table of distinct words.
 
-A word is encoded the same way wherever it stands, so each distinct word is
-encoded once.  Texts are packed into compressed blocks.  A block sends each of its
-distinct words to the task that keeps this part of the word table, gets the
-word's ids back, and puts them in the order of its texts.
+A word, here what stands between white space, is encoded the same way wherever it
+stands, so each distinct word is encoded once.  Texts are packed into compressed
+blocks.  A block sends each of its distinct words to the task that keeps this part
+of the word table, gets the word's ids back, and puts them in the order of its texts.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import unicodedata
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +25,18 @@ from tokenizers import Tokenizer
 from docsift.io import read_table
 
 BLOCK_CHARS = 24_000_000
-# How the vocabulary's tokenizer splits text into words.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-# Outside these letters, case and composition follow the tokenizer's own tables.
-_BEYOND_LATIN = regex.compile(r"[^\x00-ɏ]")
+# Python's own split also breaks at these, which are no white space for the tokenizer.
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+_SPACE = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> tuple[Tokenizer, regex.Pattern]:
+def _tokenizer(definition: str) -> tuple[Tokenizer, list[str]]:
+    """The tokenizer and the strings of its special tokens."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    special = "|".join(regex.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())
-    return tokenizer, regex.compile(f"({special})" if special else r"(?!)")
+    return tokenizer, [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
 
 @lru_cache(maxsize=2)
@@ -48,19 +46,21 @@ def _pieces(definition: str) -> list[str]:
     return [known.get(i, "") for i in range(max(known, default=-1) + 1)]
 
 
-def split_words(text: str, definition: str) -> list[str]:
-    """Normalised words of ``text``; a special token's string is a word of its own."""
-    tokenizer, special = _tokenizer(definition)
-    if "<" in text and special.search(text):
-        parts = special.split(text)
-        return [w for i, part in enumerate(parts) for w in ([part] if i % 2 else split_words(part, definition))]
+def split_words(text: str, special: list[str]) -> list[str]:
+    """The words of ``text``; ASCII letters are lower-cased, as the tokenizer does, where
+    that makes no special token."""
     if text.isascii():
-        text = text.lower()
-    elif _BEYOND_LATIN.search(text):
-        text = tokenizer.normalizer.normalize_str(text)
-    else:
-        text = unicodedata.normalize("NFC", text).lower()
-    return WORD.findall(text)
+        folded = text.lower()
+        text = text if any(token in folded for token in special) else folded
+    return _SPACE.findall(text) if _SEPARATORS.search(text) else text.split()
+
+
+def _by_part(texts: list[str], special: list[str], parts: int) -> dict[int, list[str]]:
+    """The distinct words of a block by part of the word table, in a fixed order."""
+    found: dict[int, list[str]] = {}
+    for word in dict.fromkeys(word for text in texts for word in split_words(text, special)):
+        found.setdefault(zlib.crc32(word.encode()) % parts, []).append(word)
+    return found
 
 
 def _pack(docs: DataFrame, id_col: str, text_col: str, block_chars: int) -> DataFrame:
@@ -121,15 +121,12 @@ def encode_decode(
     blocks = _pack(docs, id_col, text_col, block_chars).repartition("block")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A block's distinct words, one line each, by part of the word table."""
+        _, special = _tokenizer(names.value)
         for batch in batches:
             for block, packed in zip(batch.column("block"), batch.column("texts"), strict=True):
-                words = list({word: None for text in _unpack(packed) for word in split_words(text, names.value)})
-                part = np.fromiter((zlib.crc32(word.encode()) % parts for word in words), np.int32, len(words))
-                order = np.argsort(part, kind="stable")
-                chosen, first = np.unique(part[order], return_index=True)
-                lines = ["\n".join([words[i] for i in places]) for places in np.split(order, first[1:])] if words else []
-                yield pa.RecordBatch.from_arrays([pa.repeat(block, len(lines)), pa.array(chosen), pa.array(lines, pa.string())], ["block", "part", "words"])
+                found = _by_part(_unpack(packed), special, parts)
+                lines = pa.array(["\n".join(words) for words in found.values()], pa.string())
+                yield pa.RecordBatch.from_arrays([pa.repeat(block, len(found)), pa.array(list(found), pa.int32()), lines], ["block", "part", "words"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, _ = _tokenizer(names.value)
@@ -142,30 +139,30 @@ def encode_decode(
                     found = tokenizer.encode_batch_fast(new[at : at + 10_000], add_special_tokens=False)
                     table.update(zip(new[at : at + 10_000], (" ".join(map(str, e.ids)) for e in found), strict=True))
                 ids = pa.array(["\n".join([table[word] for word in words])], pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.slice(row, 1).select(["block", "words"]).columns, ids], ["block", "words", "word_ids"])
+                yield pa.RecordBatch.from_arrays([*batch.slice(row, 1).select(["block", "part"]).columns, ids], ["block", "part", "word_ids"])
 
     # All columns, as below: so Spark moves the blocks once for both uses.
     asked = blocks.mapInArrow(ask, "block long, part int, words string")
-    answers = asked.repartition(parts, "part").mapInArrow(encode, "block long, words string, word_ids string")
+    answers = asked.repartition(parts, "part").mapInArrow(encode, "block long, part int, word_ids string")
 
     def order(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         """The ids of a block's texts; a block that came twice has equal answers twice."""
-        known: dict[str, str] = {}
-        for words, ids in zip(answers.column("words"), answers.column("word_ids"), strict=True):
-            known.update(zip(words.as_py().split("\n"), ids.as_py().split("\n"), strict=True))
-        # Each id of a distinct word is looked up in the table of pieces, whose row numbers are the ids.
+        _, special = _tokenizer(names.value)
         pieces = _pieces(names.value)
-        spelled = {word: " ".join([pieces[int(i)] for i in ids.split()]) for word, ids in known.items()}
+        found = dict(zip(answers.column("part").to_pylist(), answers.column("word_ids").to_pylist(), strict=True))
         out = []
         for row in range(len(blocks)):
             ids, texts = blocks.column("ids")[row].values, _unpack(blocks.column("texts")[row])
+            known: dict[str, str] = {}
+            for part, words in _by_part(texts, special, parts).items():
+                known.update(zip(words, found[part].split("\n"), strict=True))
+            # Each id of a distinct word is looked up in the table of pieces, whose row numbers are the ids.
+            spelled = {word: " ".join([pieces[int(i)] for i in ids.split()]) for word, ids in known.items()}
             for at in range(0, len(texts), 500):
-                lines, decoded = [], []
-                for text in texts[at : at + 500]:
-                    # A word can have no ids when the vocabulary lacks all its symbols.
-                    words = [word for word in split_words(text, names.value) if known[word]]
-                    lines.append(" ".join([known[word] for word in words]))
-                    decoded.append(" ".join([spelled[word] for word in words]))
+                split = [split_words(text, special) for text in texts[at : at + 500]]
+                # A word can have no ids when the vocabulary lacks all its symbols.
+                lines = [" ".join(filter(None, map(known.__getitem__, words))) for words in split]
+                decoded = [" ".join(filter(None, map(spelled.__getitem__, words))) for words in split]
                 counts = pa.array([line.count(" ") + 1 if line else 0 for line in lines], pa.int64())
                 columns = [ids.slice(at, len(lines)), counts, pa.array(lines, pa.string()), pa.array(decoded, pa.string())]
                 out.append(pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "token_ids", "decoded"]))

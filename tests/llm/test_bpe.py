@@ -13,6 +13,7 @@ TEXTS = [
     None, "", " \n", "Hello, World! It's the cat's 3rd day; we'll see 12.5%", "ΟΔΟΣ ΣΟΦΙΑΣ", "İstanbul été Straße",
     "a<|endoftext|>b <|startoftext|>", "''s ??'t x'RE", "日本語 のテスト 123", "emoji 😀😀 ‍\u0007", "word " * 3000, "a b c\x85d\x1ce", "<|endoftext",
     "İµſ ŉ ǅ ß K", "Hello, World!",
+    "<|ENDOFTEXT|> A", "x\x1c\x1dy z\x1f", "a\u2003b\u3000c\u200bd", " \u0301e e\u0301 E\u0301", "ΟΔΟΣ. ΣΑΣ'Σ", "1½²ª_b",
 ]
 
 
