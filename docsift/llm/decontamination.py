@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsift.io import cut_lineage, read_table
-from docsift.llm.repeats import keyed_texts
+from docsift.llm.repeats import keyed_texts, with_row_key
 
 WINDOW = 13
+# Shorter items are too common to drop a document for.
+MIN_WORDS = 8
 # Windows of all benchmark items up to which their table is sent to every task.
 BROADCAST_WINDOWS = 1_000_000
 # Written and short forms of units of money, time, length, weight, volume and data.
@@ -131,8 +133,14 @@ def leak_report(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "item_id", "windows", "exact")
 
 
-def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark question."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_key").alias("_key")).distinct()
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce(F.col("text").cast("string"), F.lit(""))))
-    return keyed.join(leaked, "_key", "left_anti").select(*docs.columns)
+def drop_leaked(docs: DataFrame, benchmark: DataFrame, *, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark question.
+
+    Items of fewer than ``min_words`` words, such as a bare answer, also occur where nobody
+    copied them, so they drop no document; :func:`find_leaks` reports them.  Of repeated rows
+    all go or none.  Documents without text stay, and an empty table or benchmark drops nothing.
+    """
+    long = benchmark.where(F.size(_plain_words(F.col("text").cast("string"))) >= min_words)
+    keyed, key = with_row_key(docs)
+    leaked = find_leaks(docs, long).select(F.col("doc_key").alias(key)).distinct()
+    return keyed.join(leaked, key, "left_anti").select(*docs.columns)

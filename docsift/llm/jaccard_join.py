@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from docsift.io import cut_lineage, read_table
 from docsift.llm.components import components
-from docsift.llm.repeats import keyed_texts
+from docsift.llm.repeats import keyed_texts, with_row_key
 from docsift.llm.textscan import PrefixHash, mix, text_blocks, words
 
 SIMILARITY_PERCENT = 90
@@ -299,16 +299,16 @@ def keep_one_each(docs: DataFrame, *, size: int = 5, percent: int = 80) -> DataF
     """``docs`` with one document of each near-duplicate group: the one with the smallest
     ``doc_id``, whose copies are dropped too, also those under the same id.  Documents without
     words all stay."""
+    keyed, key = with_row_key(docs)
     groups = near_duplicate_groups(docs, size=size, percent=percent)
     leads = groups.where((F.col("n_shingles") > 0) & F.col("id").eqNullSafe(F.col("component_id")))
     rows = leads.groupBy("component", "doc_key").agg(F.count(F.lit(1)).alias("rows"))
     first = rows.groupBy("component").agg(F.min(F.struct("doc_key", "rows")).alias("first"))
     wordless = groups.where("n_shingles = 0").select("doc_key", F.lit(False)).distinct()
-    kept = cut_lineage(first.select("first.doc_key", F.col("first.rows") > 1).union(wordless).toDF("_key", "_repeated"))
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce(F.col("text").cast("string"), F.lit(""))))
+    kept = cut_lineage(first.select("first.doc_key", F.col("first.rows") > 1).union(wordless).toDF(key, "_repeated"))
     # Only rows that occur more than once are brought together.
-    once = keyed.join(kept.where("not _repeated"), "_key", "left_semi")
-    repeated = keyed.join(kept.where("_repeated"), "_key", "left_semi").dropDuplicates(["_key"])
+    once = keyed.join(kept.where("not _repeated"), key, "left_semi")
+    repeated = keyed.join(kept.where("_repeated"), key, "left_semi").dropDuplicates([key])
     return once.unionByName(repeated).select(*docs.columns)
 
 

@@ -139,4 +139,4 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, with the rows the model never learned from marked."""
     docs = read_table(spark, folder, "documents")
     found = fit(docs).apply(docs)
-    return found.select(F.col("id").alias("doc_id"), (~train_row("id")).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+    return found.select(F.col("id").alias("doc_id"), F.coalesce(~train_row("id"), F.lit(False)).alias("held_out"), F.col("lang").alias("lang_pred"), "score")

@@ -31,6 +31,15 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.xxhash64(F.col(id_col), text).alias("doc_key"), F.col(id_col).alias("id"), text.alias("text"))
 
 
+def with_row_key(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, str]:
+    """``docs`` with the key of :func:`keyed_texts` in a column of its own, and that column's name."""
+    name = "row_key"
+    while name in docs.columns:
+        name += "_"
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    return docs.withColumn(name, F.xxhash64("doc_id", text)), name
+
+
 def scan_runs(texts: DataFrame, scan: Callable[[pa.Array], Iterator[tuple[np.ndarray, ...]]]) -> DataFrame:
     """Runs of every text; ``scan`` yields ``(row, first, last, anchor, path)`` arrays."""
 

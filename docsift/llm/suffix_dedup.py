@@ -217,11 +217,13 @@ def _counted_repeats(pieces: DataFrame, length: int) -> DataFrame:
     )
 
 
-def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, whole_characters: bool = False
+) -> DataFrame:
     """``id, n_bytes, n_removed, n_spans, kept`` for each row of ``docs``.
 
     ``kept`` holds the remaining bytes in order; a cut may fall inside a
-    character.  NULL texts count as empty, and texts shorter than ``length``
+    character, which then goes as a whole if ``whole_characters`` is set.  NULL texts count as empty, and texts shorter than ``length``
     are kept whole.  Repeated rows are separate documents, so each loses what
     it shares with the other.  An empty table gives an empty result.
     """
@@ -240,6 +242,9 @@ def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
             for row, data, offsets in text_blocks(text):
                 rows = len(offsets) - 1
                 gone = repeats.covered(spans.slice(row, rows), offsets)
+                if whole_characters and len(data):
+                    first = np.flatnonzero((data & 0xC0) != 0x80)
+                    gone = np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.r_[first, len(data)]))
                 total = np.r_[0, np.cumsum(gone)]
                 removed = total[offsets[1:]] - total[offsets[:-1]]
                 begins = gone & ~np.r_[False, gone[:-1]]
@@ -260,14 +265,15 @@ def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
 def cut_repeated(docs: DataFrame, *, length: int = LENGTH) -> DataFrame:
     """``docs`` with repeated strings cut from ``text``.  A character that a cut splits goes
     as a whole, ``n_chars`` follows the new text, and documents left without text go."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", F.coalesce(F.col("text").cast("string"), F.lit(""))))
-    found = remove_repeated_bytes(keyed, id_col="_key", length=length).where("n_removed > 0")
+    keyed, key = repeats.with_row_key(docs)
+    found = remove_repeated_bytes(keyed, id_col=key, length=length, whole_characters=True).where("n_removed > 0")
     # Repeated rows lose the same bytes.
-    cut = found.select(F.col("id").alias("_key"), F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("_text")).dropDuplicates(["_key"])
-    joined = keyed.join(cut, "_key", "left").withColumn("text", F.coalesce("_text", "text"))
-    if "n_chars" in docs.columns:
-        joined = joined.withColumn("n_chars", F.when(F.col("_text").isNull(), F.col("n_chars")).otherwise(F.length("text")))
-    return joined.where("_text is null or _text != ''").select(*docs.columns)
+    left = F.col("kept").cast("string")
+    cut = found.groupBy(F.col("id").alias(key)).agg(F.first(F.struct(left.alias("text"), F.length(left).alias("n_chars"))).alias(f"{key}_cut"))
+    joined = keyed.join(cut, key, "left")
+    new = F.col(f"{key}_cut")
+    columns = [F.when(new.isNull(), F.col(c)).otherwise(new[c]).alias(c) if c in ("text", "n_chars") else F.col(c) for c in docs.columns]
+    return joined.where(new.isNull() | (new["text"] != "")).select(*columns)
 
 
 def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsift.io import cut_lineage, read_table
+from docsift.llm.repeats import with_row_key
 from docsift.llm.textscan import text_blocks
 
 TRAIN_ROWS = 8000
@@ -112,7 +113,8 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-        """``id, score`` for each row; NULL texts count as empty."""
+        """``id, score`` for each row, repeated ones included; NULL texts count as empty.
+        An empty table gives an empty result."""
         if self.trees is None:
             return docs.select(F.col(id_col).alias("id"), F.lit(self.base).alias("score"))
         rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(add_features(docs, id_col, text_col, self.terms))
@@ -125,15 +127,17 @@ def fit(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col:
     a hash of their id.
 
     Three quarters grow the trees and the rest calibrates them.  Labels that are
-    NULL, or whose id occurs in no document, teach nothing.  Without toxic or
+    NULL, or whose id occurs in no document, teach nothing.  An id teaches once: as toxic
+    if any of its labels says so, by the first of its texts in their order.  Without toxic or
     without clean rows the model gives their share as a constant.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     known = known.where(train_row("id"))
     share = min(1.0, train_rows / max(known.count(), 1))
-    known = known.where(F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1).dropDuplicates(["id"])
+    known = known.where(F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+    known = known.groupBy("id").agg(F.max("toxic").alias("toxic"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    sample = cut_lineage(texts.join(known, "id"))
+    sample = cut_lineage(texts.join(known, "id").groupBy("id").agg(F.min("text").alias("text"), F.first("toxic").alias("toxic")))
     toxic, rows = sample.agg(F.sum("toxic"), F.count(F.lit(1))).first()
     if not toxic or toxic == rows:
         return ToxicityModel([], (toxic or 0) / max(rows, 1))
@@ -158,13 +162,15 @@ def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     scores = fit(docs, read_table(spark, folder, "labels")).score(docs)
     return scores.select(
-        F.col("id").alias("doc_id"), (~train_row("id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+        F.col("id").alias("doc_id"), F.coalesce(~train_row("id"), F.lit(False)).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, *, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the rows whose ``text`` scores ``threshold`` or more."""
-    key = F.xxhash64("doc_id", "text")
-    keyed = docs.withColumn("_key", key)
-    bad = fit(docs, labels).score(keyed, id_col="_key").where(F.col("score") >= threshold).select(F.col("id").alias("_key"))
-    return keyed.join(bad.distinct(), "_key", "left_anti").select(*docs.columns)
+    """``docs`` without the rows whose ``text`` scores ``threshold`` or more.
+
+    Of repeated rows all go or none; an empty table stays empty.
+    """
+    keyed, key = with_row_key(docs)
+    bad = fit(docs, labels).score(keyed, id_col=key).where(F.col("score") >= threshold).select(F.col("id").alias(key))
+    return keyed.join(bad.distinct(), key, "left_anti").select(*docs.columns)

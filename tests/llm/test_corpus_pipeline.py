@@ -38,3 +38,18 @@ def test_repeated_rows_keep_their_text(spark):
     left = corpus_pipeline.repeated_strings(spark, corpus_pipeline.near_duplicates(spark, docs, ""), "")
     got = [(r.doc_id, (r.text or "").removesuffix(" end")) for r in left.collect()]
     assert sorted(got, key=str) == sorted([(1, long), (2, short), (3, edited), (3, other), (4, ""), (4, ""), (4, ""), (None, edited[::-1])], key=str)
+
+
+def test_columns_named_like_keys_stay(spark, tmp_path):
+    rng = random.Random(7)
+    shared = "".join(rng.choice("日本語é\ufffd") for _ in range(200))
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(40)) for _ in range(4)]
+    rows = [(0, texts[0]), (1, texts[1] + shared + "é"), (2, "\ufffd" + texts[2] + shared + "è"), (3, texts[3])]
+    docs = spark.createDataFrame([(*r, f"a{r[0]}", f"b{r[0]}", f"c{r[0]}") for r in rows], "doc_id long, text string, _key string, row_key string, row_key_ string")
+    spark.createDataFrame([(0, 1), (3, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "Paris")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    # The last characters share a byte with each other and go as a whole; the replacement character is real.
+    want = {0: texts[0], 1: texts[1], 2: "\ufffd" + texts[2], 3: texts[3]}
+    assert {tuple(r) for r in docs.collect()} == {(i, t, f"a{i}", f"b{i}", f"c{i}") for i, t in want.items()}

@@ -13,7 +13,8 @@ def leaks(spark, texts):
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     kept = {r.doc_id for r in drop_leaked(docs, benchmark).collect()}
     found = {(r.id, r.item_id): r.exact for r in find_leaks(docs, benchmark).collect()}
-    assert kept == set(range(len(texts))) - {i for i, _ in found}
+    # The item of four words is reported only.
+    assert kept == set(range(len(texts))) - {i for i, item in found if item != 5}
     return found
 
 
