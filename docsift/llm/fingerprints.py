@@ -20,6 +20,8 @@ WORDS = 3
 BUCKETS = 32
 TOGETHER = 2
 DIGITS = 4
+# Thai, kana and Chinese characters, which are written without spaces: each is a word.
+_UNSPACED = "([\\u0E00-\\u0E7F\\u3040-\\u30FF\\u3400-\\u9FFF])"
 
 
 def _starts(items: str, same: str) -> Column:
@@ -41,7 +43,7 @@ def with_fingerprint(texts: DataFrame, text: str, name: str) -> DataFrame:
     A text of fewer than ``WORDS`` words is one k-mer.
     """
     # Each step is a column of its own so that it is computed once per text, not per element.
-    words = F.split(F.col(text), " ")
+    words = F.split(F.regexp_replace(F.col(text), _UNSPACED, "$1 "), " ")
     steps = texts.withColumn("_words", words)
     last = F.greatest(F.size("_words") - (WORDS - 1), F.lit(1))
     grams = F.transform(F.sequence(F.lit(1), last), lambda i: F.struct(F.xxhash64(F.slice("_words", i, WORDS)).alias("gram"), i.alias("at")))
@@ -83,26 +85,42 @@ def fingerprints_with_edits(docs: DataFrame, *, id_col: str = "doc_id", text_col
     the next text in descending id order (after the last one, the first).
     Returns ``id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
     near_edited, near_next``.  NULL counts as an empty text; NULL ids come last.
-    A single row is its own next one.  Rows equal in id and text are one row.
+    Every row gives one row: of rows equal in id and text, each but the last is followed by
+    its copy.  A single row is its own next one, and an empty table gives an empty result.
     """
-    texts = keyed_texts(docs, id_col, text_col).dropDuplicates(["doc_key"])
-    order = ranked(texts.select("doc_key", "id", F.length("text").alias("n_chars")), F.col("id").desc_nulls_last(), F.col("doc_key"))
-    order = cut_lineage(order.select("doc_key", "rank", "n_chars"))
+    texts = keyed_texts(docs, id_col, text_col)
+    sizes = texts.select("doc_key", "id", F.length("text").alias("n_chars")).distinct()
+    order = cut_lineage(ranked(sizes, F.col("id").desc_nulls_last(), F.col("doc_key")).select("doc_key", "rank", "n_chars"))
     total = order.count()
     # ``taker`` is the document before this one, which takes its first ``take`` characters.
-    before = order.select(((F.col("rank") + 1) % max(total, 1)).alias("rank"), F.col("doc_key").alias("taker"), F.floor(F.col("n_chars") / 2).alias("take"))
-    placed = cut_lineage(order.join(before, "rank").select("doc_key", "taker", "take"))
-    begins = texts.join(placed, "doc_key").select(F.col("taker").alias("doc_key"), F.col("doc_key").alias("next_key"), F.substring(F.col("text"), F.lit(1), F.col("take").cast("int")).alias("begin"))
+    before = order.select(((F.col("rank") + 1) % max(total, 1)).alias("rank"), F.col("doc_key").alias("taker"), F.floor(F.col("n_chars") / 2).cast("int").alias("take"))
+    placed = order.join(before, "rank").select("doc_key", "taker", "take")
+    once = texts.groupBy("doc_key").agg(F.first("id").alias("id"), F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
+    marked = with_fingerprint(once.join(placed, "doc_key"), "text", "fingerprint")
+
+    # Each document sends its kept half to itself and its beginning to its taker, so a text moves once more, in halves.
     n_chars = F.length("text")
-    edited = F.concat(F.substring(F.col("text"), F.lit(1), n_chars - F.floor(n_chars / 2).cast("int")), F.col("begin"))
-    pairs = texts.join(begins, "doc_key").select("doc_key", "next_key", "id", "text", n_chars.cast("long").alias("n_chars"), edited.alias("edited"))
-    marked = with_fingerprint(with_fingerprint(pairs, "text", "fingerprint").drop("text"), "edited", "edited_fingerprint")
-    marked = cut_lineage(marked.withColumn("edited_sha256", F.sha2("edited", 256)).drop("edited"))
-    following = marked.select(F.col("doc_key").alias("next_key"), F.col("fingerprint").alias("next_fingerprint"))
-    return marked.join(following, "next_key").select(
-        "id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+    half = F.floor(n_chars / 2).cast("int")
+    own = F.struct("id", n_chars.cast("long").alias("n_chars"), "fingerprint", F.substring(F.col("text"), F.lit(1), n_chars - half).alias("kept"))
+
+    def following(size: Column) -> Column:
+        return F.struct("fingerprint", F.substring(F.col("text"), F.lit(1), size).alias("begin"))
+
+    def parcel(key: str, times: Column, own: Column | None, following: Column | None) -> Column:
+        nothing = F.lit(None)
+        return F.struct(F.col(key).alias("key"), times.alias("times"), (nothing if own is None else own).alias("own"), (nothing if following is None else following).alias("next"))
+
+    one, more = F.lit(0).cast("long"), F.col("copies") - 1
+    parcels = F.array(parcel("doc_key", one, own, None), parcel("taker", one, None, following(F.col("take"))))
+    copies = F.array(parcel("doc_key", more, own, following(half)))
+    sent = marked.select(F.explode(F.when(more > 0, F.concat(parcels, copies)).otherwise(parcels)).alias("p")).select("p.*")
+    met = sent.groupBy("key", "times").agg(F.first("own", ignorenulls=True).alias("own"), F.first("next", ignorenulls=True).alias("next"))
+    edited = met.select("times", "own.*", F.col("next.fingerprint").alias("next_fingerprint"), F.concat("own.kept", "next.begin").alias("edited")).drop("kept")
+    found = with_fingerprint(edited, "edited", "edited_fingerprint").select(
+        "times", "id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         likeness("fingerprint", "edited_fingerprint").alias("near_edited"), likeness("fingerprint", "next_fingerprint").alias("near_next"),
     )
+    return found.withColumn("times", F.explode(F.sequence(F.lit(1).cast("long"), F.greatest("times", F.lit(1))))).drop("times")
 
 
 def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:

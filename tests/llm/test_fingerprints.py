@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -27,6 +28,26 @@ def test_edited_texts(spark):
     assert alone.near_next == 1
 
 
+def test_repeated_rows(spark):
+    rows = [(3, "one two three four"), (2, "five six")] * 2 + [(2, "five six"), (1, "another text"), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = Counter((r.id, r.edited_sha256, r.near_next == 1) for r in fingerprints_with_edits(docs).collect())
+    ordered = sorted(((i, t or "") for i, t in rows), key=lambda r: -(r[0] or 0))
+    want = Counter()
+    for (i, text), (_, after) in zip(ordered, ordered[1:] + ordered[:1], strict=True):
+        half = len(text) // 2
+        want[i, hashlib.sha256((text[: len(text) - half] + after[:half]).encode()).hexdigest(), text == after] += 1
+    assert got == want
+
+
+def test_text_without_spaces(spark):
+    rng = random.Random(8)
+    first, second = ("".join(chr(rng.randrange(0x4E00, 0x5E00)) for _ in range(400)) for _ in range(2))
+    docs = spark.createDataFrame([(2, first), (1, second)], "doc_id long, text string")
+    for r in fingerprints_with_edits(docs).collect():
+        assert r.near_edited > 0 == r.near_next
+
+
 def test_likeness_follows_edits(spark):
     rng = random.Random(4)
     base = [f"w{rng.randrange(300)}" for _ in range(900)]
