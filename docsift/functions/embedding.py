@@ -84,3 +84,20 @@ def embed_column(text: Column | str, embedder_factory: EmbedderFactory) -> Colum
 def hash_embedder(dim: int = 64) -> EmbedderFactory:
     """Factory for the offline :class:`HashEmbedder`."""
     return lambda: HashEmbedder(dim)
+
+
+def limited_embedder(factory: EmbedderFactory, max_chars: int) -> EmbedderFactory:
+    """``factory``'s embedder with the input limit that hosted models have: a call with a
+    text of more than ``max_chars`` characters raises ``ValueError``."""
+
+    def build() -> Callable:
+        embedder = factory()
+
+        def embed(texts: list) -> list:
+            if any(t is not None and len(t) > max_chars for t in texts):
+                raise ValueError(f"a text has more than {max_chars} characters")
+            return embedder(texts)
+
+        return embed
+
+    return build

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
+_PUBLISHING = threading.Lock()
 
 
 def ship_package(spark: SparkSession | None = None) -> None:
@@ -71,3 +73,39 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     does not recompute (or re-call models for) everything upstream."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def file_system(spark: SparkSession, path: str):
+    """``(path, file system)`` as Hadoop objects."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, fs = file_system(spark, path)
+    return fs.exists(found)
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``, sorted; none when it is missing."""
+    found, fs = file_system(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(found)) if fs.exists(found) else []
+
+
+def publish(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+    """Create the small file ``folder/name`` in one step; False when it is there already.
+
+    The text is written under another name first, so nobody reads half of it.  The
+    rename is exclusive where the file system makes it so, as HDFS does, and always
+    among the threads of one driver.
+    """
+    target, fs = file_system(spark, f"{folder}/{name}")
+    draft, _ = file_system(spark, f"{folder}/_{name}-{uuid.uuid4().hex}")
+    out = fs.create(draft, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+    with _PUBLISHING:
+        done = not fs.exists(target) and fs.rename(draft, target)
+    if not done:
+        fs.delete(draft, False)
+    return done

@@ -15,7 +15,9 @@ from docsift.operators import answering as an
 from docsift.operators import retrieval as rt
 from docsift.operators.chunks import chunk_documents
 from docsift.operators.knn import block_top_k
-from docsift.functions.embedding import embed_column, hash_embedder
+from docsift.operators.named_index import open_index, store_index
+from docsift.plans.ingest import rebuild_into
+from docsift.functions.embedding import embed_column, hash_embedder, limited_embedder
 from docsift.functions.text import guard_error
 from docsift.io import cut_lineage
 
@@ -33,6 +35,34 @@ def answer_questions_indexed(spark: SparkSession, folder: str) -> DataFrame:
     return answer_questions(spark, folder, job)
 
 
+def index_folder(spark: SparkSession, root: str, files: DataFrame, lines: DataFrame, name: str = "manuals",
+                 job: an.AnswerJob | None = None) -> None:
+    """Ingest manuals and scraped files into a chunk store in ``root`` and store the index
+    ``name`` of its chunks there.  A rerun embeds only texts that are new."""
+    chunks = rebuild_into(spark, f"{root}/stores", files, lines)
+    store_index(spark, f"{root}/indexes", name, chunks, job or an.AnswerJob())
+
+
+def answer_from_index(spark: SparkSession, root: str, questions: DataFrame, name: str = "manuals",
+                      job: an.AnswerJob | None = None) -> DataFrame:
+    """Answers from the index ``name`` that :func:`index_folder` stored in ``root``; embeds no chunk."""
+    opened, chunks = open_index(spark, f"{root}/indexes", name, job)
+    return an.write_answers(an.answer_plan(opened, questions, chunks), fresh_dir(spark, "answers"))
+
+
+def folder_to_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers to all questions, starting from nothing but the files; a new session opens the index."""
+    root = fresh_dir(spark, "answering")
+    index_folder(spark, root, read_table(spark, folder, "manual_files"), read_table(spark, folder, "scrape_lines"))
+    fresh = spark.newSession()
+    return answer_from_index(fresh, root, read_table(fresh, folder, "questions"))
+
+
+def embed_error_capture(spark: SparkSession, folder: str, settings: an.ModelSettings | None = an.ModelSettings()) -> DataFrame:
+    """Vector or error of every chunk, from a stand-in for a hosted model that takes 700 characters."""
+    return an.embed_with_errors(read_table(spark, folder, "chunk_store"), settings, limited_embedder(hash_embedder(), 700))
+
+
 def saved_answerer_score(spark: SparkSession, folder: str) -> DataFrame:
     """Save the answering job with the place of its index, load it in a new session and answer the question table."""
     job = an.index_chunks(an.AnswerJob(), read_table(spark, folder, "chunk_store"), fresh_dir(spark, "index"))

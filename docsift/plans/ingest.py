@@ -10,25 +10,26 @@ take any store.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsift.io import cut_lineage, fresh_dir, read_table
 from docsift.operators.chunks import explode_chunks
-from docsift.operators.ingest import ChunkStore, commit_chunks, current_store, switch_store
-from docsift.operators.manual_ingest import ingest_manuals, manual_batch
+from docsift.operators.ingest import ChunkStore, Overtaken, commit_chunks, current_store, switch_store
+from docsift.operators.manual_ingest import ingest_manuals, manual_batch, refresh_manuals
 from docsift.sources.manuals import current_versions, ledger_names
 from docsift.sources.scrape import scrape_file_text
 
 CHUNK_COLS = ["id", "text", "source", "chunk_no", "batch_id"]
 
 
-def seeded_store(spark: SparkSession, folder: str, with_ledger: bool = True) -> ChunkStore:
+def seeded_store(spark: SparkSession, folder: str, with_ledger: bool = True, with_vectors: bool = False) -> ChunkStore:
     """A new store whose existing rows are the tables of ``folder``."""
     store = ChunkStore(spark, fresh_dir(spark, "store"))
     ledger = read_table(spark, folder, "file_ledger") if with_ledger else None
-    store.bootstrap(read_table(spark, folder, "chunk_store"), ledger)
+    store.bootstrap(read_table(spark, folder, "chunk_store"), ledger, read_table(spark, folder, "chunk_vectors") if with_vectors else None)
     return store
 
 
@@ -44,6 +45,23 @@ def ingest_manuals_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return ingest_manuals(store, read_table(spark, folder, "manual_files")).select(*CHUNK_COLS)
 
 
+def refresh_stale_manuals(spark: SparkSession, folder: str) -> DataFrame:
+    """The chunk table after re-ingesting overwritten manuals and removing gone ones."""
+    return refresh_manuals(seeded_store(spark, folder, with_vectors=True), read_table(spark, folder, "manual_files"))
+
+
+def parallel_ingest_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What two manual runs and one text run add that start together on one store."""
+    store = seeded_store(spark, folder)
+    files, lines = read_table(spark, folder, "manual_files"), read_table(spark, folder, "scrape_lines")
+    runs = [lambda: ingest_manuals(store, files), lambda: ingest_manuals(store, files), lambda: ingest_scrape_text_into(store, lines)]
+    with ThreadPoolExecutor(len(runs)) as pool:
+        for run in [pool.submit(run) for run in runs]:
+            run.result()
+    added = store.read("batches").where("kind in ('manuals', 'scrape')").select("batch_id")
+    return store.read("chunks").join(F.broadcast(added), "batch_id", "left_semi").select(*CHUNK_COLS)
+
+
 def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger rows one manual ingest run adds."""
     store = seeded_store(spark, folder)
@@ -65,17 +83,18 @@ def scrape_chunks(lines: DataFrame) -> DataFrame:
 def ingest_scrape_text_into(store: ChunkStore, lines: DataFrame, use_ledger: bool = False) -> DataFrame:
     """Append the chunks of every scraped file (skipping ledger names when
     ``use_ledger``) as one batch; returns the rows added."""
-    if use_ledger:
-        known = ledger_names(store.read("ledger")).withColumnRenamed("file_name", "uri")
-        lines = lines.join(known, "uri", "left_anti")
-    chunks = cut_lineage(scrape_chunks(lines))
-    names = lines.select(F.col("uri").alias("file_name")).distinct() if use_ledger else None
-    if use_ledger:
-        names = cut_lineage(names)
-        if names.isEmpty():
-            return store.read("chunks").where(F.lit(False)).select(*CHUNK_COLS)
-    batch = store.open_batch()
-    return commit_chunks(store, batch, chunks, "scrape", ledger_names=names).select(*CHUNK_COLS)
+    while True:
+        seen, fresh, names = store.version(), lines, None
+        if use_ledger:
+            known = ledger_names(store.read("ledger")).withColumnRenamed("file_name", "uri")
+            fresh = lines.join(known, "uri", "left_anti")
+            names = cut_lineage(fresh.select(F.col("uri").alias("file_name")).distinct())
+            if names.isEmpty():
+                return store.read("chunks").where(F.lit(False)).select(*CHUNK_COLS)
+        try:
+            return commit_chunks(store, cut_lineage(scrape_chunks(fresh)), "scrape", seen=seen, ledger_names=names).select(*CHUNK_COLS)
+        except Overtaken:
+            continue
 
 
 def ingest_scrape_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,8 +115,7 @@ def ingest_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     known = ledger_names(store.read("ledger"))
     m_chunks, m_names, m_errors = manual_batch(read_table(spark, folder, "manual_files"), known)
     both = m_chunks.unionByName(scrape_chunks(read_table(spark, folder, "scrape_lines")))
-    batch = store.open_batch()
-    return commit_chunks(store, batch, cut_lineage(both), "all", ledger_names=cut_lineage(m_names),
+    return commit_chunks(store, cut_lineage(both), "all", ledger_names=cut_lineage(m_names),
                          errors=cut_lineage(m_errors)).select(*CHUNK_COLS)
 
 
@@ -106,8 +124,7 @@ def append_document_chunks(spark: SparkSession, folder: str) -> DataFrame:
     store = seeded_store(spark, folder, with_ledger=False)
     docs = read_table(spark, folder, "documents").select(F.col("doc_id").cast("string").alias("source"), "text")
     chunks = cut_lineage(explode_chunks(docs, ["source"], "text"))
-    batch = store.open_batch()
-    return commit_chunks(store, batch, chunks, "documents").select("id", "source", "chunk_no", "text", "batch_id")
+    return commit_chunks(store, chunks, "documents").select("id", "source", "chunk_no", "text", "batch_id")
 
 
 def rebuild_into(spark: SparkSession, parent: str, files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -115,25 +132,15 @@ def rebuild_into(spark: SparkSession, parent: str, files: DataFrame, lines: Data
     and scrape lines into a new store folder, then switch to it in one rename.
     A failed rebuild leaves the old store current; running again finishes it."""
     old = current_store(spark, parent)
-    batch = 1 if old is None else old.open_batch()
-    name = f"gen-{batch}-{uuid.uuid4().hex[:8]}"
+    batch = 0 if old is None else old.last_claim()[0]
+    name = f"gen-{batch + 1}-{uuid.uuid4().hex[:8]}"
     new = ChunkStore(spark, f"{parent.rstrip('/')}/{name}")
-    latest = current_versions(files)
-    m_chunks, m_names, m_errors = manual_batch(latest, spark.createDataFrame([], "file_name string"))
-    both = cut_lineage(m_chunks.unionByName(scrape_chunks(lines)))
-    from docsift.operators.ingest import assign_dense_ids
-
-    rows = assign_dense_ids(both, 0).select(
-        "id", "text", "source", "chunk_no", F.current_timestamp().alias("ingested_at"), F.lit(batch).cast("long").alias("batch_id"))
-    rows.write.partitionBy("batch_id").parquet(new.path("chunks"))
-    m_names.select("file_name", F.lit(batch).cast("long").alias("batch_id")).write.mode("overwrite") \
-        .partitionBy("batch_id").parquet(new.path("ledger"))
-    m_errors.withColumn("batch_id", F.lit(batch).cast("long")).write.mode("overwrite") \
-        .partitionBy("batch_id").parquet(new.path("errors"))
-    spark.createDataFrame([(batch, "rebuild", "", None)], "batch_id bigint, kind string, epoch string, rows bigint") \
-        .withColumn("finished_at", F.current_timestamp()).write.mode("overwrite").parquet(new.path("batches"))
-    store = switch_store(spark, parent, name)
-    return store.read("chunks").select(*CHUNK_COLS)
+    new.start_after(batch, 0)
+    m_chunks, m_names, m_errors = manual_batch(current_versions(files), spark.createDataFrame([], "file_name string"))
+    # In order, so that ids follow source and chunk number.
+    both = m_chunks.unionByName(scrape_chunks(lines)).repartitionByRange("source", "chunk_no").sortWithinPartitions("source", "chunk_no")
+    commit_chunks(new, cut_lineage(both), "rebuild", ledger_names=m_names, errors=m_errors)
+    return switch_store(spark, parent, name).read("chunks").select(*CHUNK_COLS)
 
 
 def rebuild_chunk_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,5 +156,4 @@ def ingest_text_files_into(store: ChunkStore, flat: DataFrame) -> DataFrame:
     """Append the chunks of whole text files (``uri, text`` as
     :func:`docsift.sources.scrape.read_text_files` gives them) as one batch."""
     chunks = cut_lineage(explode_chunks(flat.select(F.col("uri").alias("source"), "text"), ["source"], "text"))
-    batch = store.open_batch()
-    return commit_chunks(store, batch, chunks, "text-files").select(*CHUNK_COLS)
+    return commit_chunks(store, chunks, "text-files").select(*CHUNK_COLS)

@@ -183,8 +183,8 @@ def manual_ingest_errors(files: DataFrame, extractor: Extractor = extract_pages)
 
 
 def current_versions(files: DataFrame) -> DataFrame:
-    """The latest version (greatest ``modificationTime``) of each path."""
-    latest = Window.partitionBy("path").orderBy(F.col("modificationTime").desc())
+    """The latest version (greatest ``modificationTime``, then greatest content) of each path."""
+    latest = Window.partitionBy("path").orderBy(F.col("modificationTime").desc(), F.col("content").desc())
     return files.withColumn("_v", F.row_number().over(latest)).where(F.col("_v") == 1).drop("_v")
 
 
