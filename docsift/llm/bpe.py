@@ -33,6 +33,8 @@ _SPACE = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f
 @lru_cache(maxsize=2)
 def _tokenizer(definition: str) -> tuple[Tokenizer, list[str]]:
     """The tokenizer and the strings of its special tokens."""
+    # Spark already runs a task on each core; threads of the tokenizer would only take memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
