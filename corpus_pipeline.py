@@ -37,7 +37,7 @@ def benchmark_questions(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode what is left; ``decoded`` is the text that the ids stand for."""
     # Smaller blocks than usual, as executors still hold memory of the earlier stages.
-    found = bpe.encode_decode(docs, bpe.tokenizer_definition(), block_chars=8_000_000)
+    found = bpe.encode_decode(docs, bpe.tokenizer_definition(), block_chars=3_000_000)
     return found.select(F.col("id").alias("doc_id"), "n_tokens", "token_ids", "decoded")
 
 
