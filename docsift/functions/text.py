@@ -65,3 +65,8 @@ def decode_reply(body: Column, error_class: Column) -> tuple[Column, Column]:
     )
     answer = F.when(error.isNull(), as_text)
     return answer, error
+
+
+def word_tokens(text: Column) -> Column:
+    """The words that the stand-in embedder counts: runs of Unicode letters and digits of the lower-cased text."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)"), 1)

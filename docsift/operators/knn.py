@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from docsift.io import cut_lineage, ship_package
 
@@ -36,19 +37,29 @@ SLACK = 1e-7
 ROUNDING = 1e-12
 
 
-def _stack(vectors) -> np.ndarray:
+def stack(vectors) -> np.ndarray:
     if len(vectors) == 0:
         return np.zeros((0, 0))
     return np.vstack([np.asarray(v, dtype=np.float64) for v in vectors])
 
 
+def joined_frames(parts: list[dict], columns: list[str]) -> pd.DataFrame:
+    """One frame of the ``columns`` of all ``parts``; a single value in a part stands for each of its rows."""
+    if not parts:
+        return pd.DataFrame(columns=columns, dtype=object)
+    sizes = [max(np.size(v) for v in part.values()) for part in parts]
+    filled = {c: np.concatenate([np.broadcast_to(np.asarray(part[c]), n)
+                                 for part, n in zip(parts, sizes, strict=True)]) for c in columns}
+    return pd.DataFrame({c: pd.Series(v.tolist(), dtype=object if v.dtype.kind in "OU" else v.dtype) for c, v in filled.items()})
+
+
 def _kernel(k: int, id_cols: list[str], exclude_self: bool):
     def top(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         cols = ["_qid", *id_cols, "distance"]
         if qdf.empty or cdf.empty:
             return pd.DataFrame({c: [] for c in cols})
-        Q = _stack(qdf["_vec"].tolist())
-        C = _stack(cdf["_vec"].tolist())
+        Q = stack(qdf["_vec"].tolist())
+        C = stack(cdf["_vec"].tolist())
         qids = qdf["_qid"].to_numpy()
         cids = [cdf[c].to_numpy() for c in id_cols]
         norms_q, norms_c = (Q * Q).sum(1), (C * C).sum(1)
@@ -86,6 +97,46 @@ def _kernel(k: int, id_cols: list[str], exclude_self: bool):
     return top
 
 
+def block_pairs(queries: DataFrame, candidates: DataFrame, keys: list[str], *, query_id: str, cand_ids: list[str],
+                max_queries: int = 1024, max_candidates: int = 4096) -> PandasCogroupedOps:
+    """Every block of queries beside every block of candidates that shares its ``keys``, ready for ``applyInPandas``."""
+    spark = queries.sparkSession
+    ship_package(spark)
+    # Both sides are read three times below (counts, block assignment); write
+    # them once to the shared checkpoint folder so upstream work such as
+    # embedding runs once and a lost executor does not redo it.
+    q = cut_lineage(queries)
+    c = cut_lineage(candidates)
+
+    # One row per key: how many query and candidate blocks it needs.
+    qn = q.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
+    cn = c.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nc"))
+    grid = qn.join(cn, keys).select(
+        *keys,
+        F.ceil(F.col("_nq") / F.lit(max_queries)).cast("int").alias("_qblocks"),
+        F.ceil(F.col("_nc") / F.lit(max_candidates)).cast("int").alias("_cblocks"),
+    )
+    qb = q.join(grid, keys).select(
+        *q.columns,
+        F.pmod(F.xxhash64(query_id), F.col("_qblocks")).cast("int").alias("_qb"),
+        F.explode(F.sequence(F.lit(0), F.col("_cblocks") - 1)).alias("_cb"),
+    )
+    cb = c.join(grid, keys).select(
+        *c.columns,
+        F.pmod(F.xxhash64(*cand_ids), F.col("_cblocks")).cast("int").alias("_cb"),
+        F.explode(F.sequence(F.lit(0), F.col("_qblocks") - 1)).alias("_qb"),
+    )
+    block_keys = [*keys, "_qb", "_cb"]
+    # Spread block pairs over a fixed number of tasks.  An explicit partition
+    # count is not coalesced by adaptive execution, which would otherwise pack
+    # every small-but-CPU-heavy block pair into one task.
+    grid = cut_lineage(grid)
+    pairs = grid.agg(F.sum(F.col("_qblocks") * F.col("_cblocks"))).first()[0] or 1
+    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * spark.sparkContext.defaultParallelism)
+    n = int(max(1, min(pairs, cap)))
+    return qb.repartition(n, *block_keys).groupBy(*block_keys).cogroup(cb.repartition(n, *block_keys).groupBy(*block_keys))
+
+
 def block_top_k(
     queries: DataFrame,
     candidates: DataFrame,
@@ -111,59 +162,19 @@ def block_top_k(
     skipped.  With ``several_keys`` a candidate listed under more than one key
     counts once for each query.
     """
-    spark = queries.sparkSession
-    ship_package(spark)
     # Re-aliasing gives both sides fresh attributes, so a self search (queries
     # and candidates from one table) is not an ambiguous self join.
     q = queries.select(F.col(query_id).alias("_qid"), F.col(query_vec).alias("_vec"), *[F.col(x).alias(x) for x in keys])
     c = candidates.select(*[F.col(x).alias(x) for x in cand_ids], F.col(cand_vec).alias("_vec"),
                           *[F.col(x).alias(x) for x in keys])
-    # Both sides are read three times below (counts, block assignment); write
-    # them once to the shared checkpoint folder so upstream work such as
-    # embedding runs once and a lost executor does not redo it.
-    q = cut_lineage(q)
-    c = cut_lineage(c)
-
-    # One row per key: how many query and candidate blocks it needs.
-    qn = q.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq"))
-    cn = c.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nc"))
-    grid = qn.join(cn, keys).select(
-        *keys,
-        F.ceil(F.col("_nq") / F.lit(max_queries)).cast("int").alias("_qblocks"),
-        F.ceil(F.col("_nc") / F.lit(max_candidates)).cast("int").alias("_cblocks"),
-    )
-    qb = q.join(grid, keys).select(
-        "_qid", "_vec", *keys,
-        F.pmod(F.xxhash64("_qid"), F.col("_qblocks")).cast("int").alias("_qb"),
-        F.explode(F.sequence(F.lit(0), F.col("_cblocks") - 1)).alias("_cb"),
-    )
-    cb = c.join(grid, keys).select(
-        *cand_ids, "_vec", *keys,
-        F.pmod(F.xxhash64(*cand_ids), F.col("_cblocks")).cast("int").alias("_cb"),
-        F.explode(F.sequence(F.lit(0), F.col("_qblocks") - 1)).alias("_qb"),
-    )
     id_fields = [f for f in candidates.schema.fields if f.name in cand_ids]
     schema = T.StructType(
         [T.StructField("_qid", queries.schema[query_id].dataType)]
         + [T.StructField(f.name, f.dataType) for f in sorted(id_fields, key=lambda f: cand_ids.index(f.name))]
         + [T.StructField("distance", T.DoubleType())]
     )
-    block_keys = [*keys, "_qb", "_cb"]
-    # Spread block pairs over a fixed number of tasks.  An explicit partition
-    # count is not coalesced by adaptive execution, which would otherwise pack
-    # every small-but-CPU-heavy block pair into one task.
-    grid = cut_lineage(grid)
-    pairs = grid.agg(F.sum(F.col("_qblocks") * F.col("_cblocks"))).first()[0] or 1
-    sc = spark.sparkContext
-    cap = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 3 * sc.defaultParallelism)
-    n = int(max(1, min(pairs, cap)))
-    qb = qb.repartition(n, *block_keys)
-    cb = cb.repartition(n, *block_keys)
-    partial = (
-        qb.groupBy(*block_keys)
-        .cogroup(cb.groupBy(*block_keys))
-        .applyInPandas(_kernel(k, cand_ids, exclude_self), schema)
-    )
+    blocks = block_pairs(q, c, keys, query_id="_qid", cand_ids=cand_ids, max_queries=max_queries, max_candidates=max_candidates)
+    partial = blocks.applyInPandas(_kernel(k, cand_ids, exclude_self), schema)
     if several_keys:
         partial = partial.dropDuplicates(["_qid", *cand_ids])
     order = Window.partitionBy("_qid").orderBy(F.round("distance", ROUND), *cand_ids)

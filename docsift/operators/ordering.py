@@ -66,3 +66,24 @@ def number_within(
         out = out.withColumn(f"prev_{previous_of}", prev)
         out = out.drop("_local_prev", "_slice_prev")
     return out.drop("_pid", "_local", "_offset")
+
+
+def last_within(df: DataFrame, group: str, order: list[str], value: str, *, partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``last_<value>``: the last ``value`` that is not NULL among the group's rows up
+    to and including each row, in ``order``.
+
+    A hot group is cut into several partitions as in :func:`number_within`; what an earlier
+    partition hands on is one row for each group that continues across a border.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, group, *order)
+    ranged = cut_lineage(ranged.withColumn("_pid", F.spark_partition_id()))
+    position = F.when(F.col(value).isNotNull(), F.struct(*order))
+    slices = ranged.groupBy("_pid", group).agg(F.max_by(value, position).alias("_last"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select("_pid", group, F.last("_last", ignorenulls=True).over(before).alias("_carried")).where("_carried is not null")
+    so_far = Window.partitionBy("_pid", group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_local", F.last(value, ignorenulls=True).over(so_far))
+    # A partition continues at most one group of the one before it, so this side has at most n rows.
+    joined = local.join(F.broadcast(carried), ["_pid", group], "left")
+    return joined.withColumn(f"last_{value}", F.coalesce("_local", "_carried")).drop("_pid", "_local", "_carried")

@@ -11,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsift.io import fresh_dir, read_table
+from docsift.operators import answer_audit as audit
 from docsift.operators import answering as an
 from docsift.operators import retrieval as rt
 from docsift.operators.chunks import chunk_documents
+from docsift.operators.hybrid import SEARCH_DEPTH, fuse_hits, keyword_hits
 from docsift.operators.knn import block_top_k
 from docsift.operators.named_index import open_index, store_index
+from docsift.operators.questions import valid_questions
+from docsift.operators.reuse import reuse_answers
 from docsift.plans.ingest import rebuild_into
+from docsift.plans.tables import retrieve_top_k
 from docsift.functions.embedding import embed_column, hash_embedder, limited_embedder
 from docsift.functions.text import guard_error
 from docsift.io import cut_lineage
@@ -155,3 +160,48 @@ def answer_with_hosted_models(spark: SparkSession, folder: str) -> DataFrame:
     plan = answer_with_hosted(read_table(spark, folder, "questions"), read_table(spark, folder, "chunk_store"),
                               HostedSettings.from_environment())
     return an.write_answers(plan, fresh_dir(spark, "answers"))
+
+
+def answer_reuse(spark: SparkSession, folder: str, max_distance: float = 0.1) -> DataFrame:
+    """For every valid question, the answer of the nearest question answered before it, to save model calls."""
+    return reuse_answers(read_table(spark, folder, "questions"), read_table(spark, folder, "model_replies"), max_distance=max_distance)
+
+
+def answer_citations(spark: SparkSession, folder: str) -> DataFrame:
+    """For every stored answer, the retrieved chunk that backs it best and by how much."""
+    return audit.answer_citations(read_table(spark, folder, "model_replies"), retrieve_top_k(spark, folder), read_table(spark, folder, "chunk_store"))
+
+
+def outdated_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored answers that rest on manuals changed since; their questions are written as a table to ask again."""
+    found = cut_lineage(audit.outdated_answers(read_table(spark, folder, "model_replies"), retrieve_top_k(spark, folder),
+                                               read_table(spark, folder, "chunk_store"), read_table(spark, folder, "manual_files")))
+    audit.write_questions_to_ask_again(found, read_table(spark, folder, "questions"), fresh_dir(spark, "ask-again"))
+    return found
+
+
+def hybrid_retrieval(spark: SparkSession, folder: str) -> DataFrame:
+    """Each question's four best chunks by keywords and vectors together."""
+    chunks = read_table(spark, folder, "chunk_store")
+    words = keyword_hits(valid_questions(read_table(spark, folder, "questions")), chunks)
+    return fuse_hits(words, retrieve_top_k(spark, folder, k=SEARCH_DEPTH), chunks)
+
+
+def compare_models(old_hits: DataFrame, questions: DataFrame, chunks: DataFrame, register: str, name: str,
+                   job: an.AnswerJob) -> tuple[DataFrame, an.AnswerJob]:
+    """``(changes, job)``: index ``chunks`` with the model of ``job`` beside the index now called ``name``, and
+    set each question's hits there against ``old_hits``.  ``switch_index`` with the returned job puts it into use."""
+    spark = questions.sparkSession
+    ready = store_index(spark, register, name, chunks, job, switch=False)
+    place = f"{ready.index}/questions"
+    an.question_vectors(valid_questions(questions), job.embedder).write.parquet(place)
+    new = an.find_hits(ready, spark.read.parquet(place)).select("query_id", "id", F.col("rank").alias("new_rank"))
+    old = old_hits.select("query_id", "id", F.col("rank").alias("old_rank"))
+    return old.join(new, ["query_id", "id"], "full_outer").select("query_id", "id", "old_rank", "new_rank"), ready
+
+
+def embedding_model_switch(spark: SparkSession, folder: str, embedder: str = "hash-64") -> DataFrame:
+    """How every question's retrieved chunks change with a new embedding model; the index in use stays as it is."""
+    changes, _ = compare_models(retrieve_top_k(spark, folder), read_table(spark, folder, "questions"), read_table(spark, folder, "chunk_store"),
+                                fresh_dir(spark, "indexes"), "manuals", an.AnswerJob(embedder=embedder))
+    return changes
