@@ -28,7 +28,7 @@ SORT_PATHS = 2048
 
 
 def _gram(length: int) -> int:
-    return max(1, length * 16 // 25)
+    return max(1, length * 8 // 25)
 
 
 def common_extension(hashes: PrefixHash, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
