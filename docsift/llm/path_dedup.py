@@ -46,7 +46,7 @@ def _edges(texts: DataFrame, paths: DataFrame, length: int) -> DataFrame:
     names = ["anchor", "path", "n", "at", "h0", "h1"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in repeats.unpacked(batches):
             text, runs = batch.column(0), batch.column(1)
             for row, data, offsets in text_blocks(text):
                 _, _, hashes, begins = words(data, offsets)
@@ -62,7 +62,7 @@ def _edges(texts: DataFrame, paths: DataFrame, length: int) -> DataFrame:
                 columns += [PrefixHash(hashes, which).of(start, length).view(np.int64) for which in (0, 1)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    return texts.select("doc_key", "text").join(wanted, "doc_key").select("text", "runs").mapInArrow(
+    return repeats.join_texts(texts.select("doc_key", "text"), wanted).select("body", "runs").mapInArrow(
         run, "anchor long, path long, n long, at int, h0 long, h1 long"
     )
 
@@ -95,7 +95,7 @@ def remove_repeated_words(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     spans = repeats.covered_spans(settled, branching, found, length)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in repeats.unpacked(batches):
             ids, text, spans = batch.column(0), batch.column(1), batch.column(2)
             for row, data, offsets in text_blocks(text):
                 start, end, _, begins = words(data, offsets)
@@ -117,7 +117,7 @@ def remove_repeated_words(docs: DataFrame, *, id_col: str = "doc_id", text_col:
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), kept.cast(pa.string())], ["id", "n_words", "n_removed", "kept"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    joined = texts.join(spans, "doc_key", "left").select("id", "text", "spans")
+    joined = repeats.join_texts(texts, spans, "left").select("id", "body", "spans")
     return joined.mapInArrow(strip, f"id {kind}, n_words long, n_removed long, kept string")
 
 

@@ -18,8 +18,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from docsift.io import fresh_dir
+from docsift.llm.textscan import BLOCK_BYTES
 
 RUN_SCHEMA = "doc_key long, first int, last int, anchor long, path long"
 
@@ -40,6 +45,36 @@ def with_row_key(docs: DataFrame, text_col: str = "text") -> tuple[DataFrame, st
     return docs.withColumn(name, F.xxhash64("doc_id", text)), name
 
 
+def join_texts(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """``texts`` joined with ``found`` by ``doc_key``.  Texts cross the network compressed, as
+    ``body`` in place of ``text``; :func:`unpacked` opens them again."""
+    place = texts.columns.index("text")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            frames = pa.array([packer.compress(text.as_buffer()) for text in batch.column(place)], pa.binary())
+            yield batch.set_column(place, "body", frames)
+
+    fields = [T.StructField("body", T.BinaryType()) if f.name == "text" else f for f in texts.schema.fields]
+    return texts.mapInArrow(pack, T.StructType(fields)).join(found, "doc_key", how)
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with the compressed ``body`` opened as ``text``, cut so that long texts do not fill the memory."""
+    opener = zstandard.ZstdDecompressor()
+    for batch in batches:
+        place = batch.schema.get_field_index("body")
+        texts, size, first = [], 0, 0
+        for row, frame in enumerate(batch.column(place)):
+            texts.append(opener.decompress(frame.as_buffer()))
+            size += len(texts[-1])
+            if size >= BLOCK_BYTES or row + 1 == len(batch):
+                opened = pa.array(texts, pa.large_binary()).cast(pa.large_string())
+                yield batch.slice(first, row + 1 - first).set_column(place, "text", opened)
+                texts, size, first = [], 0, row + 1
+
+
 def scan_runs(texts: DataFrame, scan: Callable[[pa.Array], Iterator[tuple[np.ndarray, ...]]]) -> DataFrame:
     """Runs of every text; ``scan`` yields ``(row, first, last, anchor, path)`` arrays."""
 
@@ -63,7 +98,10 @@ def shared_runs(runs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         .where("n > 1")
         .select("anchor", (F.col("low") != F.col("high")).alias("branches"))
     )
-    shared = runs.join(anchors, "anchor")
+    # Written once, as the texts are scanned anew for each use otherwise.
+    path = fresh_dir(runs.sparkSession, "runs")
+    runs.join(anchors, "anchor").write.option("compression", "zstd").parquet(path)
+    shared = runs.sparkSession.read.parquet(path)
     branching = shared.where("branches").drop("branches")
     place = F.struct("doc_key", "first", "last")
     paths = branching.groupBy("anchor", "path").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))

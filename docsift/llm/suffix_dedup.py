@@ -28,7 +28,7 @@ SORT_PATHS = 2048
 
 
 def _gram(length: int) -> int:
-    return max(1, length * 8 // 25)
+    return max(1, length * 16 // 25)
 
 
 def common_extension(hashes: PrefixHash, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
@@ -120,10 +120,10 @@ def _scan(length: int):
 def _path_texts(texts: DataFrame, paths: DataFrame, length: int) -> DataFrame:
     """``paths`` with the bytes that each spans."""
     wanted = paths.groupBy("doc_key").agg(F.collect_list(F.struct("anchor", "path", "n", "siblings", "first", "last")).alias("runs"))
-    one_each = texts.select("doc_key", "text").join(wanted, "doc_key")
+    one_each = repeats.join_texts(texts.select("doc_key", "text"), wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in repeats.unpacked(batches):
             for text, runs in zip(batch.column(1), batch.column(2), strict=True):
                 data = text.as_buffer()
                 runs = runs.values
@@ -237,7 +237,7 @@ def remove_repeated_bytes(
     spans = repeats.covered_spans(settled, branching, found, length)
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in repeats.unpacked(batches):
             ids, text, spans = batch.column(0), batch.column(1), batch.column(2)
             for row, data, offsets in text_blocks(text):
                 rows = len(offsets) - 1
@@ -258,7 +258,7 @@ def remove_repeated_bytes(
                 yield pa.RecordBatch.from_arrays([*map(pa.array, columns), kept], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    joined = texts.join(spans, "doc_key", "left").select("id", "text", "spans")
+    joined = repeats.join_texts(texts, spans, "left").select("id", "body", "spans")
     return joined.mapInArrow(strip, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
