@@ -25,6 +25,8 @@ from docsift.llm.textscan import PrefixHash, minimizer_runs, mix, text_blocks
 LENGTH = 400
 # Paths of one anchor that are sorted together; larger groups are counted by window hash instead.
 SORT_PATHS = 2048
+# Paths taken up at once for sorting; those of one anchor always stay together.
+SORT_ROWS = 1024
 
 
 def _gram(length: int) -> int:
@@ -179,7 +181,8 @@ def _sorted_repeats(pieces: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        for batch in batches:
+        # Small parts, as every window of a path takes memory while it is sorted.
+        for batch in (b.slice(at, SORT_ROWS) for b in batches for at in range(0, len(b), SORT_ROWS)):
             anchors = batch.column(0).to_numpy()
             # Everything before the last anchor of the batch is complete.
             cut = int(np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])[-1]) if len(anchors) else 0
