@@ -106,3 +106,25 @@ def test_embeddings_split_matches_worked_neighbours(spark, data_root):
     got = block_top_k(qs, cands, 4, query_id="vec_id", query_vec="embedding", cand_ids=["cid"], cand_vec="embedding",
                       keys=["dim"]).where(F.col("vec_id") < 2).orderBy("vec_id", "rank").collect()
     assert [r["cid"] for r in got] == [365, 334, 387, 423, 386, 27, 407, 195]
+
+
+def test_vectors_are_copied_a_few_times_only(spark):
+    from docsift.operators.knn import _blocks, _spots
+
+    n = 60000
+    rows = spark.range(n).select(F.array(F.col("id").cast("double"), F.lit(1.0)).alias("_vec"), F.lit(2).alias("dim"))
+    both = _spots(rows, ["dim"])
+    grid, _ = _blocks(both, both, ["dim"], 4, 1 << 20)
+    # Blocks of 1,024 queries would copy each candidate 59 times.
+    assert max(grid.select("_qblocks", "_cblocks").first()) <= 2 + (3 * spark.sparkContext.defaultParallelism) ** 0.5
+
+
+def test_equal_vectors_keep_their_own_ids(spark):
+    same = [1.0, 0.0]
+    rows = spark.createDataFrame([(i, same, 1) for i in range(7)] + [(9, [0.0, 1.0], 1)], "id long, v array<float>, dim int")
+    got = block_top_k(rows.withColumnRenamed("id", "q"), rows, 3, query_id="q", query_vec="v", cand_ids=["id"], cand_vec="v",
+                      keys=["dim"], exclude_self=True).orderBy("q", "rank").collect()
+    found = {}
+    for r in got:
+        found.setdefault(r["q"], []).append(r["id"])
+    assert found == {q: [i for i in range(7) if i != q][:3] for q in (*range(7), 9)}
