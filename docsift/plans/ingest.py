@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsift.io import cut_lineage, fresh_dir, read_table
-from docsift.operators.chunks import explode_chunks
+from docsift.operators.chunks import chunk_lines, explode_chunks
 from docsift.operators.ingest import ChunkStore, Overtaken, commit_chunks, current_store, switch_store
 from docsift.operators.manual_ingest import ingest_manuals, manual_batch, refresh_manuals
 from docsift.sources.manuals import current_versions, ledger_names
@@ -152,8 +152,8 @@ def rebuild_chunk_table(spark: SparkSession, folder: str) -> DataFrame:
     return rebuild_into(spark, parent, read_table(spark, folder, "manual_files"), read_table(spark, folder, "scrape_lines"))
 
 
-def ingest_text_files_into(store: ChunkStore, flat: DataFrame) -> DataFrame:
-    """Append the chunks of whole text files (``uri, text`` as
-    :func:`docsift.sources.scrape.read_text_files` gives them) as one batch."""
-    chunks = cut_lineage(explode_chunks(flat.select(F.col("uri").alias("source"), "text"), ["source"], "text"))
+def ingest_text_files_into(store: ChunkStore, lines: DataFrame) -> DataFrame:
+    """Append the chunks of whole text files (``uri, line_no, value`` as
+    :func:`docsift.sources.scrape.read_text_lines` gives them) as one batch."""
+    chunks = cut_lineage(chunk_lines(lines).withColumnRenamed("uri", "source"))
     return commit_chunks(store, chunks, "text-files").select(*CHUNK_COLS)

@@ -42,6 +42,12 @@ def read_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return raw.select("uri", F.regexp_replace(body, r"\r\n|\r|\n", " ").alias("text"))
 
 
+def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """``uri, line_no, value``: the lines of text files; ``line_no`` gives their order, not their number."""
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    return spark.read.text(paths).select(F.input_file_name().alias("uri"), place.alias("line_no"), "value")
+
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("uri", T.StringType()),
     T.StructField("record_no", T.LongType()),

@@ -1,13 +1,14 @@
 """Per-row helpers: chunking, hashing embedder, PDF text, CSV records, JSON replies."""
 
 import json
+import random
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from docsift.functions.chunking import split_text
+from docsift.functions.chunking import LineChunks, split_text
 from docsift.functions.embedding import HashEmbedder
 from docsift.functions.pdf import build_pdf, check_pdf, extract_pages
 from docsift.functions.text import decode_reply, request_body
@@ -106,3 +107,18 @@ def test_worked_chunking_cases(text, chunks):
 
 def test_lengths_are_code_points():
     assert [len(c) for c in split_text("\U0001F600" * 12, 10, 4)] == [10, 6]
+
+
+def test_lines_are_chunked_like_the_whole_text():
+    draw = random.Random(5)
+    for _ in range(300):
+        lines = ["".join(draw.choice("ab \t" if draw.random() < 0.95 else "c") * draw.choice([1, 1, 1, 25]) for _ in range(draw.randrange(12)))
+                 for _ in range(draw.randrange(1, 12))]
+        chunks, found, at = LineChunks(20, 6), [], 0
+        while at < len(lines):
+            step = draw.randrange(1, 4)
+            found += chunks.add(lines[at : at + step])
+            # However long the text, no more than a window stays in memory.
+            assert sum(map(len, chunks.window)) <= 20
+            at += step
+        assert found + chunks.end() == split_text(" ".join(lines), 20, 6)
