@@ -20,7 +20,7 @@ from docsift.operators.chunks import chunk_lines, explode_chunks
 from docsift.operators.ingest import ChunkStore, Overtaken, commit_chunks, current_store, switch_store
 from docsift.operators.manual_ingest import ingest_manuals, manual_batch, refresh_manuals
 from docsift.sources.manuals import current_versions, ledger_names
-from docsift.sources.scrape import scrape_file_text
+from docsift.sources.scrape import distinct_lines, scrape_file_text
 
 CHUNK_COLS = ["id", "text", "source", "chunk_no", "batch_id"]
 
@@ -75,9 +75,15 @@ def ledger_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scrape_chunks(lines: DataFrame) -> DataFrame:
-    """``source, chunk_no, text``: each scraped file's flat text, chunked."""
-    flat = scrape_file_text(lines).select(F.col("uri").alias("source"), "text")
-    return explode_chunks(flat, ["source"], "text")
+    """``source, chunk_no, text``: each scraped file's flat text, chunked.
+
+    Files are chunked line by line.  A line feed inside a value outranks the spaces between words
+    anywhere in its file, so the few files with one are put together first."""
+    folded = lines.where(F.contains("value", F.lit("\n"))).select(F.col("uri").alias("folded")).distinct()
+    same = F.col("uri").eqNullSafe(F.col("folded"))
+    plain = chunk_lines(distinct_lines(lines.join(folded, same, "left_anti"))).withColumnRenamed("uri", "source")
+    flat = scrape_file_text(lines.join(folded, same, "left_semi")).select(F.col("uri").alias("source"), "text")
+    return plain.unionByName(explode_chunks(flat, ["source"], "text"))
 
 
 def ingest_scrape_text_into(store: ChunkStore, lines: DataFrame, use_ledger: bool = False) -> DataFrame:

@@ -39,3 +39,15 @@ def test_quoted_line_breaks_across_slices(spark):
     assert got[0][4].startswith("first\nline 0, with \"quotes\"") and got[0][5] == "2024"
     assert got[1][2:] == ("u2", "x", "y", "z", None)
     assert got[2][-1] == "unclosed_quote"
+
+
+def test_files_are_chunked_alike_with_and_without_line_feeds_in_values(spark):
+    from docsift.functions.chunking import split_text
+    from docsift.plans.ingest import scrape_chunks
+
+    files = {"a": [f"word{i} " * 30 for i in range(40)], "b": ["one\n" + "two " * 300, None, "three"], "c": ["", " "], "d": ["x" * 2300]}
+    rows = [(uri, no, value) for uri, values in files.items() for no, value in enumerate(values)]
+    # Line 3 of file a was sent twice.
+    got = scrape_chunks(spark.createDataFrame([*rows, rows[3]], "uri string, line_no long, value string")).collect()
+    want = [(uri, no, text) for uri, values in files.items() for no, text in enumerate(split_text(" ".join(v or "" for v in values)))]
+    assert sorted(tuple(r) for r in got) == sorted(want)
