@@ -128,3 +128,21 @@ def test_equal_vectors_keep_their_own_ids(spark):
     for r in got:
         found.setdefault(r["q"], []).append(r["id"])
     assert found == {q: [i for i in range(7) if i != q][:3] for q in (*range(7), 9)}
+
+
+def test_search_copies_no_vector_for_blocks_or_cells(spark):
+    rng = np.random.default_rng(5)
+    points = np.round(rng.normal(size=(40, 3)), 1)
+    # Every vector comes three times, in other partitions, and lists two cells.
+    rows = [(i, [float(x) for x in points[i % 40]], 3, [i % 40 % 2, 2]) for i in range(120)]
+    table = spark.createDataFrame(rows, "id long, v array<double>, dim int, cells array<int>").repartition(5)
+    for cells in (None, "cells"):
+        hits = block_top_k(table.withColumnRenamed("id", "q"), table, 4, query_id="q", query_vec="v", cand_ids=["id"], cand_vec="v",
+                           keys=["dim"], exclude_self=True, max_queries=7, max_candidates=5, cells=cells)
+        plan = hits._jdf.queryExecution().toString()
+        assert "CartesianProduct" in plan and "explode" not in plan
+        found = {}
+        for r in hits.orderBy("q", "rank").collect():
+            found.setdefault(r["q"], []).append(r["id"])
+        every = points[np.arange(120) % 40]
+        assert found == brute_top_k(every, every, list(range(120)), list(range(120)), 4, exclude_self=True)
