@@ -118,3 +118,15 @@ def test_index_in_use_until_switched(spark, monkeypatch):
     assert open_index(spark, register, "manuals", ready)[0].index == ready.index
     switch_index(spark, register, "manuals", old)
     assert open_index(spark, register, "manuals")[0].index == old.index
+
+
+def test_keyword_search_copies_no_chunk_for_blocks_of_questions(spark):
+    from docsift.operators.hybrid import keyword_hits
+
+    # Made-up questions and chunks; more chunks than one block holds, with the best one last.
+    chunks = spark.range(5000).selectExpr("id", "if(id = 4999, 'pump seal', concat('pump ', id)) AS text")
+    questions = spark.createDataFrame([(1, "seal of the pump"), (2, "PUMP 17"), (3, "?")], "query_id long, query string")
+    hits = keyword_hits(questions, chunks, 2)
+    plan = hits._jdf.queryExecution().toString()
+    assert "CartesianProduct" in plan and "FlatMapCoGroups" not in plan
+    assert sorted(tuple(r) for r in hits.collect()) == [(1, 0, 2), (1, 4999, 1), (2, 0, 2), (2, 17, 1)]
