@@ -14,6 +14,10 @@ from docsift.io import fresh_dir, read_table
 from docsift.llm import bpe, decontamination, jaccard_join, suffix_dedup, toxicity
 
 
+# Bytes that a passage of 50 words has at least, if its words have four letters on average.
+PASSAGE_BYTES = 250
+
+
 def toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents scored as toxic."""
     return toxicity.drop_toxic(docs, read_table(spark, sf_dir, "labels"))
@@ -25,8 +29,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every string of 400 bytes or more that occurs more than once."""
-    return suffix_dedup.cut_repeated(docs)
+    """Cut every passage of about 50 words or more that occurs more than once."""
+    return suffix_dedup.cut_repeated(docs, length=PASSAGE_BYTES)
 
 
 def benchmark_questions(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

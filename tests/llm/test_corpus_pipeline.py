@@ -53,3 +53,16 @@ def test_columns_named_like_keys_stay(spark, tmp_path):
     # The last characters share a byte with each other and go as a whole; the replacement character is real.
     want = {0: texts[0], 1: texts[1], 2: "\ufffd" + texts[2], 3: texts[3]}
     assert {tuple(r) for r in docs.collect()} == {(i, t, f"a{i}", f"b{i}", f"c{i}") for i, t in want.items()}
+
+
+def test_repeated_passages_of_fifty_words_go(spark):
+    rng = random.Random(8)
+
+    def text(n):
+        return " ".join("".join(rng.choices("bdfgklmnprstvz", k=4)) + rng.choice("aeiou") for _ in range(n))
+
+    passage, short = text(52), text(25)
+    rows = [(1, f"{text(60)} | {passage} | {short}"), (2, f"{passage} | {text(60)}"), (3, f"{short} | {text(60)}")]
+    left = {r.doc_id: r.text for r in corpus_pipeline.repeated_strings(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()}
+    assert len(passage) < 400 and not any(passage in t for t in left.values())
+    assert all(len(left[i]) < len(t) - 300 for i, t in rows[:2]) and short in left[1] and left[3] == rows[2][1]
