@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docsift.io import write_once
+
 SPLIT = r"\s+"
 MAX_N = 3
 
@@ -74,5 +76,7 @@ def containing_documents(passages: DataFrame, documents: DataFrame, *, passage_i
     cands = parts[0]
     for extra in parts[1:]:
         cands = cands.unionByName(extra)
-    checked = cands.join(p.select(passage_id, "_ptext"), passage_id).join(d.select(doc_id, "_dtext"), doc_id)
+    # Read back from files, Spark knows how few candidates there are and need not shuffle the documents to check them.
+    named = write_once(cands.join(p.select(passage_id, "_ptext"), passage_id), "passages")
+    checked = named.join(d.select(doc_id, "_dtext"), doc_id)
     return checked.where(F.instr(F.col("_dtext"), F.col("_ptext")) > 0).select(passage_id, doc_id)

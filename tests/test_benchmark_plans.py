@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from docsift.operators.containment import containing_documents
 from docsift.plans.answering import benchmark_prompts
 
 
@@ -24,6 +25,13 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_documents_are_not_shuffled_to_check_passages(spark, folder):
+    docs, items = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
+    found = containing_documents(items, docs)
+    assert "SortMergeJoin [doc_id" not in _plan(found)
+    assert [tuple(r) for r in found.collect()] == [(1, 7)]
+
+
 def test_chunks_are_not_shuffled_to_add_their_texts(spark, folder):
     prompts = benchmark_prompts(spark, folder)
     assert "SortMergeJoin [doc_id" not in _plan(prompts)
