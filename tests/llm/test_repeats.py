@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from docsift.llm import path_dedup, suffix_dedup
+from docsift.llm.textscan import PrefixHash
 
 SCHEMA = "doc_id long, text string, first int, anchor string"
 
@@ -76,3 +78,20 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert suffix_dedup.remove_repeated_bytes(docs).count() == 0
     assert path_dedup.remove_repeated_words(docs).count() == 0
+
+
+def test_suffixes_are_sorted_inside_their_buckets(monkeypatch):
+    searched = []
+    search = suffix_dedup.common_extension
+    monkeypatch.setattr(suffix_dedup, "common_extension", lambda h, a, b, n: searched.extend(zip(a, b, strict=True)) or search(h, a, b, n))
+    rng = np.random.default_rng(5)
+    # Every text of 40 bytes comes three times.
+    data = np.tile(rng.integers(97, 99, 40 * 50).astype(np.uint8), 3)
+    start, length = np.arange(0, len(data), 40), 40
+    bucket = rng.permutation(np.arange(len(start)) % 7)
+    text = [data[s : s + length].tobytes() for s in start]
+    order = suffix_dedup.sort_suffixes(data, PrefixHash(data), start, bucket, length)
+    assert sorted(order) == list(range(len(start)))
+    assert [(bucket[i], text[i]) for i in order] == sorted(zip(bucket, text, strict=True))
+    # Equal texts are told by one hash; only different ones are searched for their first difference.
+    assert searched and all(text[a // 40] != text[b // 40] for a, b in searched)
